@@ -36,6 +36,10 @@ cleaned AS (SELECT post_id, regexp_replace(text, '[^\\x00-\\x7F]', '', 'g') AS m
 """
 
 SELECT_POSTS_SQL = f"WITH {SELECTED_POSTS_CTE} SELECT post_id, text FROM selected"
+PUBLISH_TRACKED_POSTS_SQL = f"""
+WITH {SELECTED_POSTS_CTE}
+SELECT 'tweets' AS topic, encode(CAST(post_id AS VARCHAR)) AS key, encode(text) AS value FROM selected
+"""
 CLEAN_MESSAGES_SQL = f"WITH {SELECTED_POSTS_CTE} SELECT post_id, message FROM cleaned"
 TAG_TOPIC_SQL = f"""
 WITH {SELECTED_POSTS_CTE}
@@ -48,6 +52,11 @@ firsts AS (SELECT DISTINCT ON (post_id) * FROM posts ORDER BY post_id, received_
 doc AS (SELECT post_id, coalesce(full_text, text) AS text FROM firsts)
 """
 
+DEDUP_POSTS_SQL = f"""
+WITH {DISTINCT_POSTS_CTE}
+SELECT post_id, created_at, received_at, is_retweet, text, full_text FROM firsts
+"""
+
 POST_TOKEN_INDEX_SQL = f"""
 WITH {DISTINCT_POSTS_CTE},
 words AS (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.dates import completed_years, parse_mdy_date
-from agora.operators.graph import friend_pairs, mutual_friend_rows
+from agora.operators.graph import LISTED_EDGES_CTE, friend_pairs, mutual_friend_rows
 
 AS_OF = dt.date(2024, 6, 30)
 
@@ -75,6 +75,38 @@ WITH {PROFILES_CTE}
 SELECT age, count(*) AS users FROM ages GROUP BY age
 """
 
+FRIEND_PROFILES_SQL = f"""
+WITH {LISTED_EDGES_CTE}, {PROFILES_CTE}
+SELECT e.user_id, e.friend_id, p.first_name, p.dob
+FROM edges e LEFT JOIN profiles p ON p.user_id = e.friend_id
+"""
+
+MUTUAL_FRIEND_DETAILS_SQL = f"""
+WITH {LISTED_EDGES_CTE}, {PROFILES_CTE},
+details AS (
+  SELECT m.user_a, m.user_b,
+         list_sort(list({{'user_id': m.w, 'first_name': p.first_name, 'dob': p.dob}})) AS mutual
+  FROM mutual m LEFT JOIN profiles p ON p.user_id = m.w
+  GROUP BY m.user_a, m.user_b
+)
+SELECT q.user_a, q.user_b, coalesce(d.mutual, []) AS mutual
+FROM pairs q LEFT JOIN details d USING (user_a, user_b)
+"""
+
+FRIEND_AGE_STATS_SQL = f"""
+WITH {LISTED_EDGES_CTE}, {PROFILES_CTE}
+SELECT e.user_id, count(a.age) AS aged_friends, min(a.age) AS min_age, avg(a.age) AS avg_age, max(a.age) AS max_age
+FROM edges e LEFT JOIN ages a ON a.user_id = e.friend_id
+GROUP BY e.user_id
+"""
+
+MAX_FRIEND_AGE_SQL = f"""
+WITH {LISTED_EDGES_CTE}, {PROFILES_CTE}
+SELECT e.user_id, max(a.age) AS max_age
+FROM edges e LEFT JOIN ages a ON a.user_id = e.friend_id
+GROUP BY e.user_id
+"""
+
 
 # ---------------------------------------------------------------------------
 # Operators

@@ -70,6 +70,23 @@ FROM rated
 ORDER BY position LIMIT 10
 """
 
+TOP_BUSINESSES_REPORT_SQL = f"""
+WITH {VALID_ROWS_CTE},
+rated AS (
+  SELECT d.business_id, d.address, d.categories, a.avg_stars
+  FROM (SELECT DISTINCT * FROM biz) d JOIN avg_rating a USING (business_id)
+),
+top AS (
+  SELECT CAST(row_number() OVER (ORDER BY avg_stars DESC, address COLLATE "C" DESC,
+              categories COLLATE "C" DESC, business_id COLLATE "C" DESC) AS INTEGER) AS position, *
+  FROM rated
+)
+SELECT position,
+       business_id || chr(9) || ' ' || address || chr(9) || chr(9) || ' ' || categories
+         || chr(9) || chr(9) || chr(9) || ' ' || CAST(avg_stars AS VARCHAR) AS line
+FROM top WHERE position <= 10
+"""
+
 BUSINESS_CATEGORIES_SQL = f"WITH {VALID_ROWS_CTE} SELECT business_id, category FROM cats WHERE category <> ''"
 
 CATEGORY_COUNTS_SQL = f"""

@@ -53,3 +53,18 @@ def broadcast_if_at_most(df: DataFrame, limit: int) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``limit`` rows, else leave it to
     a shuffle join.  The check bounds what each executor must hold."""
     return F.broadcast(df) if row_count_at_most(df, limit) else df
+
+
+def materialize(df: DataFrame, name: str = "state") -> DataFrame:
+    """Write ``df`` as Parquet into a new folder under the checkpoint folder and read it
+    back.
+
+    Used between rounds of iterative jobs: it cuts lineage like a checkpoint, and the
+    re-read table carries its real size, so size estimates (and broadcast decisions)
+    do not compound from round to round.  Unlike ``cut_lineage`` it does not keep the
+    partition order of ``df``.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
