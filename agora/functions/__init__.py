@@ -9,6 +9,7 @@ from agora.functions.sentiment import (
     lexicon_map,
     sentiment_label,
     sentiment_score,
+    with_sentiment,
 )
 from agora.functions.text import (
     hashtags,
@@ -31,4 +32,5 @@ __all__ = [
     "shortest_double_text",
     "strip_non_ascii",
     "whitespace_words",
+    "with_sentiment",
 ]

@@ -55,13 +55,17 @@ def word_key(word: Column) -> Column:
     return F.lower(F.regexp_replace(word, r"^[^A-Za-z0-9']+|[^A-Za-z0-9']+$", ""))
 
 
-def sentiment_score(message: Column, lexicon: Column) -> Column:
-    """Sum of the context-adjusted valences of the words of ``message``, rounded to
-    four decimals; 0.0 when no word scores."""
-    words = whitespace_words(message)
-    keys = F.transform(words, word_key)
+def sentiment_score(words: Column, keys: Column, message: Column, lexicon: Column) -> Column:
+    """Sum of the context-adjusted valences of ``words``, rounded to four decimals; 0.0
+    when no word scores.
+
+    ``words`` are the white-space-separated words of ``message`` and ``keys`` their
+    ``word_key`` forms.  Pass both as columns projected beforehand (see
+    ``with_sentiment``), so each message is split and normalised once.
+    """
     mixed_case = message.rlike("[a-z]")
     but_at = F.array_position(keys, "but")  # 1-based, 0 when absent
+    negators = F.array(*[F.lit(n) for n in NEGATORS])
 
     def word_value(word: Column, i: Column) -> Column:
         key = F.element_at(keys, i + 1)
@@ -76,7 +80,7 @@ def sentiment_score(message: Column, lexicon: Column) -> Column:
             .otherwise(v)
         )
         window = F.slice(keys, F.greatest(i - NEGATION_SPAN + 1, F.lit(1)), F.least(i, F.lit(NEGATION_SPAN)))
-        negated = (i >= 1) & F.arrays_overlap(window, F.array(*[F.lit(n) for n in NEGATORS]))
+        negated = (i >= 1) & F.arrays_overlap(window, negators)
         v = F.when(negated, v * NEGATION_FACTOR).otherwise(v)
         v = (
             F.when((but_at > 0) & (i + 1 < but_at), v * BEFORE_BUT)
@@ -90,6 +94,20 @@ def sentiment_score(message: Column, lexicon: Column) -> Column:
     return F.round(total, 4)
 
 
+def with_sentiment(df: DataFrame, message: str, lexicon: Column, name: str = "sentiment") -> DataFrame:
+    """``df`` with a ``name`` column labelling ``message`` positive, negative or neutral.
+
+    Words and keys are projected once per row and the score is computed over them, so
+    the work per message is linear in its length.  Works on a table and on a stream.
+    """
+    scored = (
+        df.withColumn("_words", whitespace_words(F.col(message)))
+        .withColumn("_keys", F.transform(F.col("_words"), word_key))
+        .withColumn("_score", sentiment_score(F.col("_words"), F.col("_keys"), F.col(message), lexicon))
+    )
+    return scored.withColumn(name, sentiment_label(F.col("_score"))).drop("_words", "_keys", "_score")
+
+
 def sentiment_label(score: Column) -> Column:
     """``positive`` above zero, ``negative`` below, else ``neutral``."""
     return F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.functions.sentiment import sentiment_label, sentiment_score
+from agora.functions.sentiment import with_sentiment
 from agora.functions.text import hashtags, select_text, strip_non_ascii, whitespace_words
 from agora.runtime import cut_lineage
 
@@ -156,9 +156,7 @@ def topic_tag(message: Column, rules=TOPIC_RULES, default: str = DEFAULT_TOPIC)
 def label_sentiment(messages: DataFrame, lexicon: Column) -> DataFrame:
     """``(post_id, message, sentiment)`` from the lexicon map (see
     ``agora.functions.sentiment``)."""
-    return messages.select(
-        "post_id", "message", sentiment_label(sentiment_score(F.col("message"), lexicon)).alias("sentiment")
-    )
+    return with_sentiment(messages.select("post_id", "message"), "message", lexicon)
 
 
 def tag_topic(messages: DataFrame, rules=TOPIC_RULES, default: str = DEFAULT_TOPIC) -> DataFrame:
@@ -168,12 +166,8 @@ def tag_topic(messages: DataFrame, rules=TOPIC_RULES, default: str = DEFAULT_TOP
 
 def labelled_messages(messages: DataFrame, lexicon: Column) -> DataFrame:
     """``(post_id, message, sentiment, hashTag)``: both labels in one projection."""
-    return messages.select(
-        "post_id",
-        "message",
-        sentiment_label(sentiment_score(F.col("message"), lexicon)).alias("sentiment"),
-        topic_tag(F.col("message")).alias("hashTag"),
-    )
+    labelled = with_sentiment(messages.select("post_id", "message"), "message", lexicon)
+    return labelled.withColumn("hashTag", topic_tag(F.col("message")))
 
 
 def sentiment_by_tag(labelled: DataFrame) -> DataFrame:

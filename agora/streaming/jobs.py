@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from agora.functions.sentiment import sentiment_label, sentiment_score
+from agora.functions.sentiment import with_sentiment
 from agora.functions.text import hashtags, select_text, strip_non_ascii
 from agora.operators.posts import TRACKED_TERM, mentions_term, topic_tag, tracked_posts
 from agora.sources.parse import load_reviews
@@ -60,12 +60,7 @@ def message_documents(messages: DataFrame, lexicon: Column) -> DataFrame:
     the decimal post id, the value the UTF-8 text, cleaned to ASCII before labelling."""
     text = strip_non_ascii(F.col("value").cast("string"))
     docs = messages.select(F.col("key").cast("string").cast("bigint").alias("post_id"), text.alias("message"))
-    return docs.select(
-        "post_id",
-        "message",
-        sentiment_label(sentiment_score(F.col("message"), lexicon)).alias("sentiment"),
-        topic_tag(F.col("message")).alias("hashTag"),
-    )
+    return with_sentiment(docs, "message", lexicon).withColumn("hashTag", topic_tag(F.col("message")))
 
 
 def sentiment_documents(
@@ -139,10 +134,8 @@ def sentiment_window_counts(
         .select("post_id", "created_at", strip_non_ascii(text).alias("message"))
         .dropDuplicates(["post_id", "created_at"])
     )
-    labelled = kept.select(
-        "created_at",
-        sentiment_label(sentiment_score(F.col("message"), lexicon)).alias("sentiment"),
-        topic_tag(F.col("message")).alias("hashTag"),
+    labelled = with_sentiment(kept, "message", lexicon).select(
+        "created_at", "sentiment", topic_tag(F.col("message")).alias("hashTag")
     )
     counts = labelled.groupBy(F.window("created_at", window).start.alias("window_start"), "hashTag", "sentiment").agg(
         F.count(F.lit(1)).alias("posts")
