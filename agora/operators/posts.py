@@ -27,10 +27,11 @@ LATENESS_SECONDS = 3600
 
 SELECTED_POSTS_CTE = """
 selected AS (
-  SELECT DISTINCT post_id, coalesce(full_text, text) AS text
+  SELECT DISTINCT ON (post_id) post_id, coalesce(full_text, text) AS text
   FROM posts
   WHERE NOT is_retweet
     AND list_contains(list_transform(regexp_split_to_array(coalesce(full_text, text), '\\s+'), lambda w: lower(w)), '#corona')
+  ORDER BY post_id, received_at
 ),
 cleaned AS (SELECT post_id, regexp_replace(text, '[^\\x00-\\x7F]', '', 'g') AS message FROM selected)
 """
@@ -134,8 +135,10 @@ def tracked_posts(posts: DataFrame, term: str = TRACKED_TERM) -> DataFrame:
 
 def select_posts(posts: DataFrame, term: str = TRACKED_TERM) -> DataFrame:
     """``(post_id, text)``: one row per original post carrying ``term``; redelivered
-    copies count once."""
-    return tracked_posts(posts, term).dropDuplicates(["post_id"])
+    copies count once, and if copies differ the earliest received one is kept."""
+    text = select_text()
+    kept = posts.where(~F.col("is_retweet") & mentions_term(text, term))
+    return kept.groupBy("post_id").agg(F.min_by(text, F.col("received_at")).alias("text"))
 
 
 def clean_messages(selected: DataFrame) -> DataFrame:
@@ -183,9 +186,9 @@ def first_arrivals(posts: DataFrame) -> DataFrame:
 
 
 def distinct_post_texts(posts: DataFrame) -> DataFrame:
-    """``(post_id, text)`` for every distinct post, retweets included, with the
-    extended text when present."""
-    return posts.select("post_id", select_text().alias("text")).dropDuplicates(["post_id"])
+    """``(post_id, text)`` for every distinct post (its earliest received copy),
+    retweets included, with the extended text when present."""
+    return posts.groupBy("post_id").agg(F.min_by(select_text(), F.col("received_at")).alias("text"))
 
 
 def post_token_index(posts: DataFrame) -> DataFrame:
