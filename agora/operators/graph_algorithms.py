@@ -13,6 +13,7 @@ produce quadratic intermediate results.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,6 +75,18 @@ SELECT user_id, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY user_id
 # Graph shapes
 
 
+def partitioned_edges(edges: DataFrame, key: str) -> DataFrame:
+    """``edges`` hash-partitioned by ``key`` and persisted.
+
+    Iterations join the edges with small per-node state every round; with the edges
+    already partitioned by the join key, Spark keeps them in place and only the
+    per-node state is shuffled (or broadcast).  Persisted blocks that are lost are
+    recomputed from lineage.  Call ``unpersist()`` when done.
+    """
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def undirected_edges(pairs: DataFrame) -> DataFrame:
     """``(src, dst)``: both directions of every friend pair."""
     a = pairs.select(F.col("user_a").alias("src"), F.col("user_b").alias("dst"))
@@ -236,7 +249,7 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank"))
-    edges = materialize(edges)
+    edges = partitioned_edges(edges, "src")
     ranks = materialize(nodes.select("id", "outdeg", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
     for _ in range(max_iter):
@@ -262,6 +275,7 @@ def pagerank(
         ranks = new.drop("old")
         if change is not None and change < tolerance:
             break
+    edges.unpersist()
     return ranks.select(F.col("id").alias("user_id"), "rank")
 
 
@@ -272,7 +286,7 @@ def pagerank(
 def label_propagation(pairs: DataFrame, rounds: int = 5) -> DataFrame:
     """``(user_id, label)`` after ``rounds`` synchronous rounds: each node takes the
     label most common among its neighbours, the smallest on a tie."""
-    und = materialize(undirected_edges(pairs))
+    und = partitioned_edges(materialize(undirected_edges(pairs)), "src")
     labels = graph_nodes(pairs).select("user_id", F.col("user_id").alias("label"))
     for _ in range(rounds):
         votes = (
@@ -282,6 +296,7 @@ def label_propagation(pairs: DataFrame, rounds: int = 5) -> DataFrame:
         )
         best = votes.groupBy("user_id").agg(F.max(F.struct("votes", (-F.col("label")).alias("neg"))).alias("b"))
         labels = materialize(best.select("user_id", (-F.col("b.neg")).alias("label")))
+    und.unpersist()
     return labels
 
 
@@ -297,26 +312,26 @@ def core_numbers(pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
     have estimates of at least h, never rising; it stops when no estimate changes.
     Each round is a join and two aggregations over edges.
     """
-    und = materialize(undirected_edges(pairs))
+    und = partitioned_edges(materialize(undirected_edges(pairs)), "src")
     est = materialize(graph_degrees(pairs).select("user_id", F.col("degree").alias("core")))
     for _ in range(max_rounds):
         capped = (
             und.join(est.select(F.col("user_id").alias("src"), F.col("core").alias("e")), "src")
             .join(est.select(F.col("user_id").alias("dst"), F.col("core").alias("own")), "dst")
-            .select(F.col("dst").alias("user_id"), F.least("e", "own").alias("c"))
+            .select(F.col("dst").alias("user_id"), F.least("e", "own").alias("c"), "own")
         )
-        per_value = capped.groupBy("user_id", "c").agg(F.count(F.lit(1)).alias("k"))
+        per_value = capped.groupBy("user_id", "own", "c").agg(F.count(F.lit(1)).alias("k"))
         w = Window.partitionBy("user_id").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, 0)
         h = (
             per_value.withColumn("at_least", F.sum("k").over(w))
-            .groupBy("user_id")
-            .agg(F.max(F.least("c", "at_least")).alias("core"))
+            .groupBy("user_id", "own")
+            .agg(F.max(F.least("c", "at_least")).cast("bigint").alias("core"))
         )
-        new = materialize(h.select("user_id", F.col("core").cast("bigint").alias("core")))
-        changed = new.join(est, ["user_id", "core"], "left_anti").limit(1).count()
-        est = new
-        if changed == 0:
+        new = materialize(h.select("user_id", "core", (F.col("core") != F.col("own")).alias("changed")))
+        est = new.select("user_id", "core")
+        if new.where("changed").limit(1).count() == 0:
             break
+    und.unpersist()
     return est
 
 
@@ -331,7 +346,7 @@ def hop_distances(pairs: DataFrame, source: int, max_hops: int | None = None) ->
     every edge is crossed at most twice overall.  A source outside G gives the single
     row ``(source, 0)``.
     """
-    und = materialize(undirected_edges(pairs))
+    und = partitioned_edges(materialize(undirected_edges(pairs)), "src")
     spark = pairs.sparkSession
     visited = materialize(spark.range(1).select(F.lit(source).cast("bigint").alias("user_id"), F.lit(0).alias("hops")))
     frontier = visited
@@ -349,6 +364,7 @@ def hop_distances(pairs: DataFrame, source: int, max_hops: int | None = None) ->
         if frontier.limit(1).count() == 0:
             break
         visited = materialize(visited.unionByName(frontier))
+    und.unpersist()
     return visited
 
 

@@ -14,6 +14,7 @@ from agora.operators import profiles as pr
 from agora.sources import listed_edges, load_profiles, read_table
 from agora.sources import load_adjacency as parse_adjacency
 from agora.sources.parse import rejected_profile_lines as quarantine_profile_lines
+from agora.runtime import materialize
 
 HOP_SOURCE = 10
 
@@ -22,6 +23,13 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed_edges(read_table(spark, data_dir, "friend_lists"))
 
 
+def _shared_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed listings written once as a compact table, for queries that read them
+    several times (the raw lists are split and validated once, and later joins are
+    planned from the table's real size)."""
+    return materialize(_edges(spark, data_dir), "listed-edges")
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_profiles(read_table(spark, data_dir, "profile_lines"))
 
@@ -42,22 +50,22 @@ def friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared friends of every friend pair."""
-    return g.mutual_friend_lists(_edges(spark, data_dir))
+    return g.mutual_friend_lists(_shared_edges(spark, data_dir))
 
 
 def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of shared friends per pair, ascending."""
-    return g.mutual_friend_counts(_edges(spark, data_dir))
+    return g.mutual_friend_counts(_shared_edges(spark, data_dir))
 
 
 def top_mutual_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs tied at the most shared friends."""
-    return g.top_mutual_pairs(_edges(spark, data_dir))
+    return g.top_mutual_pairs(_shared_edges(spark, data_dir))
 
 
 def mutual_friend_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs per shared-friend count."""
-    return g.mutual_friend_count_histogram(_edges(spark, data_dir))
+    return g.mutual_friend_count_histogram(_shared_edges(spark, data_dir))
 
 
 def friend_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +75,12 @@ def friend_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_way_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings the listed user does not return."""
-    return g.one_way_friendships(_edges(spark, data_dir))
+    return g.one_way_friendships(_shared_edges(spark, data_dir))
 
 
 def dangling_friend_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed ids without a list of their own."""
-    return g.dangling_friend_ids(_edges(spark, data_dir))
+    return g.dangling_friend_ids(_shared_edges(spark, data_dir))
 
 
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +95,13 @@ def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of each user, labelled by its smallest id."""
-    edges = _edges(spark, data_dir)
+    edges = _shared_edges(spark, data_dir)
     return ga.connected_components(g.friend_pairs(edges), edges.select("user_id").distinct())
 
 
 def friend_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank over directed listings."""
-    return ga.pagerank(_edges(spark, data_dir))
+    return ga.pagerank(_shared_edges(spark, data_dir))
 
 
 def label_propagation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +126,7 @@ def approx_friends_of_friends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_users_minhash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users with highly similar friend sets."""
-    return ga.similar_users(_edges(spark, data_dir))
+    return ga.similar_users(_shared_edges(spark, data_dir))
 
 
 def load_profiles_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +151,7 @@ def friend_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_friend_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name and birth date of each shared friend of every pair."""
-    return pr.mutual_friend_details(_edges(spark, data_dir), _profiles(spark, data_dir))
+    return pr.mutual_friend_details(_shared_edges(spark, data_dir), _profiles(spark, data_dir))
 
 
 def max_friend_age(spark: SparkSession, data_dir: str) -> DataFrame:
