@@ -7,6 +7,9 @@ distributed; only one number per model reaches the driver when results are read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml.feature import BucketedRandomProjectionLSH, Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.hashing import md5_bucket
-from agora.runtime import cut_lineage
+from agora.runtime import materialize
 
 RANKS = (4, 8, 10, 12, 16)
 
@@ -128,24 +131,29 @@ def mean_baseline_rmse(train: DataFrame, test: DataFrame) -> DataFrame:
     return rating_rmse(scored_test_rows(train, test).withColumn("baseline", mean), "baseline")
 
 
-def als_rank_search(train: DataFrame, test: DataFrame, ranks=RANKS, **als_args) -> DataFrame:
+def als_rank_search(train: DataFrame, test: DataFrame, ranks=RANKS, parallelism: int = 5, **als_args) -> DataFrame:
     """``(rank, rmse, n, is_best)``: one model per rank on the same split; the lowest
     error wins, the smaller rank on a tie.
 
-    The split is persisted once and reused by every fit; the five one-row results are
-    checkpointed so the persisted split can be released before returning.
+    The split is persisted once and reused by every fit.  Up to ``parallelism`` ranks
+    are fitted at once from separate driver threads (as ``CrossValidator`` does), so
+    the cluster runs several fits side by side; each rank's one-row result is written
+    as a table, and the persisted split is released before returning.
     """
     train = train.select("user_id", "item_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
     test = test.select("user_id", "item_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def score(rank: int) -> DataFrame:
+        model = train_als(train, rank=rank, **als_args)
+        row = rating_rmse(predict_ratings(model, test)).select(F.lit(rank).cast("int").alias("rank"), "rmse", "n")
+        return materialize(row, f"rank-{rank}")
+
     try:
-        results = None
-        for rank in ranks:
-            model = train_als(train, rank=rank, **als_args)
-            row = rating_rmse(predict_ratings(model, test)).select(F.lit(rank).alias("rank"), "rmse", "n")
-            results = row if results is None else results.unionByName(row)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(score, ranks))
+        results = reduce(DataFrame.unionByName, rows)
         best = Window.orderBy(F.asc("rmse"), F.asc("rank"))
-        ranked = results.withColumn("is_best", F.row_number().over(best) == 1)
-        return cut_lineage(ranked.select(F.col("rank").cast("int"), "rmse", "n", "is_best"))
+        return results.withColumn("is_best", F.row_number().over(best) == 1).select("rank", "rmse", "n", "is_best")
     finally:
         train.unpersist()
         test.unpersist()
