@@ -84,6 +84,14 @@ WITH {HASHTAG_COUNTS_CTE}
 SELECT tag, posts FROM tag_counts WHERE posts >= 0.01 * (SELECT count(*) FROM firsts)
 """
 
+HASHTAG_PAIRS_SQL = f"""
+WITH {HASHTAG_COUNTS_CTE},
+post_tags AS (SELECT DISTINCT post_id, tag FROM tags)
+SELECT x.tag AS tag_a, y.tag AS tag_b, count(*) AS posts
+FROM post_tags x JOIN post_tags y ON x.post_id = y.post_id AND x.tag COLLATE "C" < y.tag COLLATE "C"
+GROUP BY 1, 2
+"""
+
 TRENDING_HASHTAGS_WINDOW_SQL = f"""
 WITH {DISTINCT_POSTS_CTE},
 tags AS (
@@ -213,6 +221,23 @@ def hashtag_counts(posts: DataFrame) -> DataFrame:
     )
 
 
+def hashtag_pairs(posts: DataFrame) -> DataFrame:
+    """``(tag_a, tag_b, posts)``: distinct posts using both hashtags, ``tag_a < tag_b``.
+
+    Pairs are formed inside each post's own set of tags, so the work is the sum of
+    squared tag counts per post, which the post length bounds.
+    """
+    tags = post_hashtags(posts).distinct()
+    a = tags.select("post_id", F.col("tag").alias("tag_a"))
+    b = tags.select("post_id", F.col("tag").alias("tag_b"))
+    return (
+        a.join(b, "post_id")
+        .where(F.col("tag_a") < F.col("tag_b"))
+        .groupBy("tag_a", "tag_b")
+        .agg(F.count(F.lit(1)).alias("posts"))
+    )
+
+
 def approx_heavy_hashtags(posts: DataFrame, share: float = 0.01) -> DataFrame:
     """``(tag, posts)`` for hashtags used by at least ``share`` of the distinct posts.
 

@@ -100,6 +100,14 @@ FROM edges e LEFT JOIN ages a ON a.user_id = e.friend_id
 GROUP BY e.user_id
 """
 
+FRIEND_AGE_GAP_DISTRIBUTION_SQL = f"""
+WITH {LISTED_EDGES_CTE}, {PROFILES_CTE}
+SELECT CAST(abs(x.age - y.age) AS INTEGER) AS age_gap, count(*) AS pairs
+FROM pairs p JOIN ages x ON x.user_id = p.user_a JOIN ages y ON y.user_id = p.user_b
+WHERE x.age IS NOT NULL AND y.age IS NOT NULL
+GROUP BY 1
+"""
+
 MAX_FRIEND_AGE_SQL = f"""
 WITH {LISTED_EDGES_CTE}, {PROFILES_CTE}
 SELECT e.user_id, max(a.age) AS max_age
@@ -166,6 +174,18 @@ def friend_age_stats(edges: DataFrame, ages: DataFrame) -> DataFrame:
     )
 
 
+def friend_age_gap_distribution(edges: DataFrame, ages: DataFrame) -> DataFrame:
+    """``(age_gap, pairs)``: friend pairs per absolute age difference, over pairs where
+    both users have a known age."""
+    known = ages.where(F.col("age").isNotNull())
+    a = known.select(F.col("user_id").alias("user_a"), F.col("age").alias("age_a"))
+    b = known.select(F.col("user_id").alias("user_b"), F.col("age").alias("age_b"))
+    gaps = friend_pairs(edges).join(a, "user_a").join(b, "user_b")
+    return gaps.groupBy(F.abs(F.col("age_a") - F.col("age_b")).cast("int").alias("age_gap")).agg(
+        F.count(F.lit(1)).alias("pairs")
+    )
+
+
 def age_distribution(ages: DataFrame) -> DataFrame:
     """``(age, users)``: profiles per age, with one row for unknown ages."""
     return ages.groupBy("age").agg(F.count(F.lit(1)).alias("users"))

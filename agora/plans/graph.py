@@ -168,3 +168,8 @@ def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiled users per age."""
     return pr.age_distribution(_ages(spark, data_dir))
 
+
+
+def friend_age_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Friend pairs per age difference."""
+    return pr.friend_age_gap_distribution(_edges(spark, data_dir), _ages(spark, data_dir))

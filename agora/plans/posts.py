@@ -66,6 +66,11 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return po.hashtag_counts(_posts(spark, data_dir))
 
 
+def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts using each pair of hashtags together."""
+    return po.hashtag_pairs(_posts(spark, data_dir))
+
+
 def approx_heavy_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags used by at least 1% of posts."""
     return po.approx_heavy_hashtags(_posts(spark, data_dir))

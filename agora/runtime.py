@@ -49,12 +49,6 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def broadcast_if_at_most(df: DataFrame, limit: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``limit`` rows, else leave it to
-    a shuffle join.  The check bounds what each executor must hold."""
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
-
-
 def materialize(df: DataFrame, name: str = "state") -> DataFrame:
     """Write ``df`` as Parquet into a new folder under the checkpoint folder and read it
     back.

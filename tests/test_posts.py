@@ -131,6 +131,7 @@ SQL_CASES = {
     "token_index": (lambda p: po.post_token_index(p), po.POST_TOKEN_INDEX_SQL),
     "hashtag_counts": (lambda p: po.hashtag_counts(p), po.HASHTAG_COUNTS_SQL),
     "heavy_hashtags": (lambda p: po.approx_heavy_hashtags(p), po.APPROX_HEAVY_HASHTAGS_SQL),
+    "hashtag_pairs": (lambda p: po.hashtag_pairs(p), po.HASHTAG_PAIRS_SQL),
     "trending": (lambda p: po.trending_hashtags(po.first_arrivals(p)), po.TRENDING_HASHTAGS_WINDOW_SQL),
     "late_posts": (lambda p: po.late_posts(po.first_arrivals(p)), po.LATE_POSTS_SQL),
     "first_arrivals": (lambda p: po.first_arrivals(p), po.DEDUP_POSTS_SQL),

@@ -105,6 +105,7 @@ SQL_CASES = {
     "friend_profiles": (lambda e, pl: pr.friend_profiles(e, load_profiles(pl)), pr.FRIEND_PROFILES_SQL),
     "mutual_details": (lambda e, pl: pr.mutual_friend_details(e, load_profiles(pl)), pr.MUTUAL_FRIEND_DETAILS_SQL),
     "max_friend_age": (lambda e, pl: pr.max_friend_age(e, pr.profile_ages(load_profiles(pl))), pr.MAX_FRIEND_AGE_SQL),
+    "age_gaps": (lambda e, pl: pr.friend_age_gap_distribution(e, pr.profile_ages(load_profiles(pl))), pr.FRIEND_AGE_GAP_DISTRIBUTION_SQL),
     "friend_age_stats": (lambda e, pl: pr.friend_age_stats(e, pr.profile_ages(load_profiles(pl))), pr.FRIEND_AGE_STATS_SQL),
 }
 
