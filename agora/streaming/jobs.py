@@ -86,11 +86,15 @@ def sentiment_documents(
 
 
 def _keep_first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
     if state.exists:
         return
+    best = None
+    for rows in batches:
+        candidate = rows.iloc[[int(rows["received_at"].to_numpy().argmin())]]
+        if best is None or candidate["received_at"].iat[0] < best["received_at"].iat[0]:
+            best = candidate
     state.update((True,))
-    yield rows.loc[[rows["received_at"].idxmin()]]
+    yield best
 
 
 def dedup_posts(posts: DataFrame, checkpoint: str, path: str, fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
