@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.operators.ordering import sort_counts
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.  Each statement is self-contained.
 
@@ -191,7 +193,7 @@ def mutual_friend_counts(edges: DataFrame, ordered: bool = True) -> DataFrame:
     out = friend_pairs(edges).join(counts, ["user_a", "user_b"], "left").select(
         "user_a", "user_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("mutual_count")
     )
-    return out.orderBy("mutual_count", "user_a", "user_b") if ordered else out
+    return sort_counts(out, "mutual_count", ["user_a", "user_b"]) if ordered else out
 
 
 def top_mutual_pairs(edges: DataFrame) -> DataFrame:

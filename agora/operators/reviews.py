@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.format import shortest_double_text
+from agora.operators.ordering import sort_counts
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
@@ -312,7 +313,7 @@ def category_counts(businesses: DataFrame, ordered: bool = True) -> DataFrame:
     counts = business_categories(distinct_businesses(businesses)).groupBy("category").agg(
         F.count(F.lit(1)).alias("n")
     )
-    return counts.orderBy(F.desc("n"), F.asc("category")) if ordered else counts
+    return sort_counts(counts, "n", ["category"], descending=True) if ordered else counts
 
 
 def top_categories(businesses: DataFrame, k: int = 10) -> DataFrame:

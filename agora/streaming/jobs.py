@@ -39,14 +39,23 @@ def publish_tracked_posts(
     fmt: str = "kafka",
     path: str | None = None,
     trigger: dict | None = None,
+    dedup_horizon: str | None = None,
     **options,
 ) -> StreamingQuery:
     """Publish the text of every original post on ``term`` to ``topic``, keyed by post id.
 
     A redelivered post publishes nothing new: ids already published are kept in the
-    state store.  The extended text is used when present.
+    state store.  The extended text is used when present.  By default every id is
+    remembered; with ``dedup_horizon`` (for example ``"7 days"``) an id is forgotten
+    once the stream's arrival time has moved that far past it, which bounds the state
+    when redeliveries are known to arrive within the horizon.
     """
-    tracked = tracked_posts(posts, term).dropDuplicates(["post_id"])
+    if dedup_horizon:
+        text = select_text()
+        kept = posts.withWatermark("received_at", dedup_horizon).where(~F.col("is_retweet") & mentions_term(text, term))
+        tracked = kept.select("post_id", text.alias("text"), "received_at").dropDuplicatesWithinWatermark(["post_id"])
+    else:
+        tracked = tracked_posts(posts, term).dropDuplicates(["post_id"])
     messages = tracked.select(
         F.lit(topic).alias("topic"),
         F.col("post_id").cast("string").cast("binary").alias("key"),

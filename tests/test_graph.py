@@ -102,3 +102,11 @@ def test_matches_reference_sql(spark, request, case, which):
     fl = read_table(spark, data_dir, "friend_lists")
     build, sql = SQL_CASES[case]
     assert_matches_sql(build(listed_edges(fl), fl), sql, data_dir)
+
+
+def test_sort_counts_orders_ties_by_key(spark):
+    from agora.operators.ordering import sort_counts
+
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 10), ("d", 1)], "k string, n bigint")
+    assert [r.k for r in sort_counts(df, "n", ["k"]).collect()] == ["d", "a", "b", "c"]
+    assert [r.k for r in sort_counts(df, "n", ["k"], descending=True).collect()] == ["c", "a", "b", "d"]

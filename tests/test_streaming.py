@@ -114,3 +114,12 @@ def test_rating_table_upserts_are_idempotent(spark, sf001, scratch):
     assert before == rows_of(rv.business_triple_ratings(load_reviews(reviews)))
     partial = rows_of(read_ratings(spark, table, version=1))
     assert partial == rows_of(rv.business_triple_ratings(load_reviews(reviews.where(batch <= 1))))
+
+
+def test_publish_with_bounded_dedup_state(spark, posts, sf001, scratch):
+    out = f"{scratch}/topic"
+    jobs.publish_tracked_posts(
+        _stream_table(spark, sf001, "posts"), f"{scratch}/ck", fmt="parquet", path=out, trigger=ONCE, dedup_horizon="7 days"
+    ).awaitTermination()
+    got = spark.read.parquet(out).select(F.col("key").cast("string").cast("bigint").alias("post_id"), F.col("value").cast("string").alias("text"))
+    assert rows_of(got) == rows_of(po.select_posts(posts))
