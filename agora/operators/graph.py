@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from agora.operators.ordering import sort_counts
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.  Each statement is self-contained.
+# DuckDB SQL stating the same results over the raw tables; the tests compare with it.
 
 LISTED_EDGES_CTE = """
 tokens AS (

@@ -21,7 +21,7 @@ from agora.operators.graph import LISTED_EDGES_CTE, out_degrees
 from agora.runtime import materialize
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, for the exact results.
+# DuckDB SQL stating the same results over the raw tables; the tests compare with it.
 
 GRAPH_CTE = f"""
 {LISTED_EDGES_CTE},

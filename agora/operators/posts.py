@@ -23,7 +23,7 @@ DEFAULT_TOPIC = "#corona"
 LATENESS_SECONDS = 3600
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.
+# DuckDB SQL stating the same results over the raw tables; the tests compare with it.
 
 SELECTED_POSTS_CTE = """
 selected AS (

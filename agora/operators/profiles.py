@@ -19,7 +19,7 @@ from agora.operators.graph import LISTED_EDGES_CTE, friend_pairs, mutual_friend_
 AS_OF = dt.date(2024, 6, 30)
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.
+# DuckDB SQL stating the same results over the raw tables; the tests compare with it.
 
 PROFILES_CTE = """
 cand AS (

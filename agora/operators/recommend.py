@@ -23,7 +23,7 @@ from agora.runtime import materialize
 RANKS = (4, 8, 10, 12, 16)
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.
+# DuckDB SQL stating the same results over the raw tables; the tests compare with it.
 
 SPLIT_RATINGS_CTE = """
 latest AS (

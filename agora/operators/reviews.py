@@ -17,7 +17,7 @@ from agora.functions.format import shortest_double_text
 from agora.operators.ordering import sort_counts
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.
+# DuckDB SQL stating the same results over the raw tables; the tests compare with it.
 
 VALID_ROWS_CTE = """
 biz AS (

@@ -17,7 +17,7 @@ from agora.runtime import cut_lineage
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.
+# DuckDB SQL stating the same results over the raw tables; the tests compare with it.
 
 NUMBER_LINES_SQL = """
 SELECT row_number() OVER (ORDER BY line_no) AS line_no, line_no AS source_line_no, line

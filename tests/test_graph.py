@@ -97,7 +97,7 @@ SQL_CASES = {
 
 @pytest.mark.parametrize("case", sorted(SQL_CASES))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, case, which):
+def test_matches_duckdb_sql(spark, request, case, which):
     data_dir = request.getfixturevalue(which)
     fl = read_table(spark, data_dir, "friend_lists")
     build, sql = SQL_CASES[case]

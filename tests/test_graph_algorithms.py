@@ -178,13 +178,13 @@ SQL_CASES = {
 
 
 @pytest.mark.parametrize("case", sorted(SQL_CASES))
-def test_matches_reference_sql(spark, sf001, case):
+def test_matches_duckdb_sql(spark, sf001, case):
     pairs = g.friend_pairs(listed_edges(read_table(spark, sf001, "friend_lists")))
     build, sql = SQL_CASES[case]
     assert_matches_sql(build(pairs), sql, sf001)
 
 
-def test_components_match_reference_sql(spark, odd):
+def test_components_match_duckdb_sql(spark, odd):
     edges = listed_edges(read_table(spark, odd, "friend_lists"))
     result = ga.connected_components(g.friend_pairs(edges), edges.select("user_id").distinct())
     assert_matches_sql(result, ga.CONNECTED_COMPONENTS_SQL, odd)

@@ -15,7 +15,7 @@ from agora.sources import read_table
 TEST_LEXICON = [("good", 2.0), ("great", 3.0), ("bad", -2.0), ("awful", -3.0)]
 
 
-def reference_score(message: str, lexicon: dict) -> float:
+def rule_by_rule_score(message: str, lexicon: dict) -> float:
     """The scoring rules written out word by word, as a plain-Python check."""
     words = message.split()
     keys = [re.sub(r"^[^A-Za-z0-9']+|[^A-Za-z0-9']+$", "", w).lower() for w in words]
@@ -45,8 +45,8 @@ def reference_score(message: str, lexicon: dict) -> float:
     return round(total, 4)
 
 
-def reference_label(message: str, lexicon: dict) -> str:
-    s = reference_score(message, lexicon)
+def rule_by_rule_label(message: str, lexicon: dict) -> str:
+    s = rule_by_rule_score(message, lexicon)
     return "positive" if s > 0 else "negative" if s < 0 else "neutral"
 
 
@@ -86,7 +86,7 @@ def test_sentiment_matches_word_by_word_rules(spark, sf001, odd):
         labelled = po.label_sentiment(po.clean_messages(po.select_posts(posts)), lexicon_map(lex_df)).collect()
         assert labelled
         for r in labelled:
-            assert r.sentiment == reference_label(r.message, lex), r.message
+            assert r.sentiment == rule_by_rule_label(r.message, lex), r.message
 
 
 def test_selection_rules(spark):
@@ -140,7 +140,7 @@ SQL_CASES = {
 
 @pytest.mark.parametrize("case", sorted(SQL_CASES))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, case, which):
+def test_matches_duckdb_sql(spark, request, case, which):
     data_dir = request.getfixturevalue(which)
     build, sql = SQL_CASES[case]
     assert_matches_sql(build(read_table(spark, data_dir, "posts")), sql, data_dir)

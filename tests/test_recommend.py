@@ -96,7 +96,7 @@ SQL_CASES = {
 
 @pytest.mark.parametrize("case", sorted(SQL_CASES))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, case, which):
+def test_matches_duckdb_sql(spark, request, case, which):
     data_dir = request.getfixturevalue(which)
     build, sql = SQL_CASES[case]
     assert_matches_sql(build(read_table(spark, data_dir, "ratings")), sql, data_dir)
