@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.operators.ordering import sort_counts
+from agora.runtime import materialize
 
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating the same results over the raw tables; the tests compare with it.
@@ -199,10 +200,11 @@ def mutual_friend_counts(edges: DataFrame, ordered: bool = True) -> DataFrame:
 def top_mutual_pairs(edges: DataFrame) -> DataFrame:
     """Every friend pair tied at the largest mutual-friend count.
 
-    The maximum is a scalar subquery, so the filter runs in parallel and no partition
-    has to hold all pairs.
+    The counts are computed once and written as a table; the maximum is a scalar
+    subquery over it, so the filter runs in parallel and no partition has to hold all
+    pairs.
     """
-    counts = mutual_friend_counts(edges, ordered=False)
+    counts = materialize(mutual_friend_counts(edges, ordered=False), "mutual-counts")
     top = counts.agg(F.max("mutual_count")).scalar()
     return counts.where(F.col("mutual_count") == top)
 

@@ -123,3 +123,36 @@ def test_publish_with_bounded_dedup_state(spark, posts, sf001, scratch):
     ).awaitTermination()
     got = spark.read.parquet(out).select(F.col("key").cast("string").cast("bigint").alias("post_id"), F.col("value").cast("string").alias("text"))
     assert rows_of(got) == rows_of(po.select_posts(posts))
+
+
+def test_dedup_and_running_ratings_survive_restarts(spark, posts, sf001, scratch):
+    src = f"{scratch}/posts"
+    cut = posts.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
+    _drop(spark, posts.where(F.unix_micros("received_at") <= cut), src, 1)
+    out, ck = f"{scratch}/firsts", f"{scratch}/ck"
+
+    def run():
+        jobs.dedup_posts(_stream(spark, src, posts.schema), ck, out, trigger=ONCE).awaitTermination()
+
+    run()
+    _drop(spark, posts.where(F.unix_micros("received_at") > cut), src, 2)
+    run()
+    run()
+    assert rows_of(spark.read.parquet(out)) == rows_of(po.first_arrivals(posts))
+
+    reviews = read_table(spark, sf001, "reviews")
+    rsrc, log, rck = f"{scratch}/reviews", f"{scratch}/log", f"{scratch}/rck"
+    half = md5_bucket(F.col("review_id"), 2)
+    _drop(spark, reviews.where(half == 0), rsrc, 1)
+
+    def go():
+        jobs.running_business_ratings(_stream(spark, rsrc, reviews.schema), rck, log, trigger=ONCE).awaitTermination()
+
+    go()
+    _drop(spark, reviews.where(half == 1), rsrc, 2)
+    go()
+    batches = spark.read.parquet(log).select("batch_id").distinct().count()
+    go()
+    assert spark.read.parquet(log).select("batch_id").distinct().count() == batches
+    got = read_changelog(spark, log, ["business_id"])
+    assert rows_of(got) == rows_of(rv.business_triple_ratings(load_reviews(reviews)))
