@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.format import bracket_list
@@ -28,12 +28,16 @@ from agora.sources import (
     load_profiles,
     load_ratings,
     load_reviews,
-    parse_adjacency_lines,
-    parse_delimited,
-    read_lines,
     write_lines,
     write_ordered_lines,
 )
+from agora.sources.readers import (
+    read_businesses,
+    read_friend_lists,
+    read_profile_lines,
+    read_ratings,
+    read_reviews,
+)
 from agora.streaming import jobs as streams
 from agora.streaming.sources import read_table_stream, read_topic
 
@@ -46,42 +50,6 @@ def _is_text(args) -> bool:
     return args.input_format == "text"
 
 
-def read_friend_lists(spark: SparkSession, path: str, text: bool) -> DataFrame:
-    """``(user_id, friend_ids)`` from a Parquet table or raw adjacency lines."""
-    return parse_adjacency_lines(spark.read.text(path)) if text else spark.read.parquet(path)
-
-
-def read_profile_lines(spark: SparkSession, path: str, text: bool) -> DataFrame:
-    """``(line_no, line)`` from a Parquet table or a text file numbered in file order."""
-    if not text:
-        return spark.read.parquet(path)
-    numbered = ti.number_rows(read_lines(spark, path), ["file", "block_start", "seq"], "line_no")
-    return numbered.select("line_no", "line")
-
-
-def read_businesses(spark: SparkSession, path: str, text: bool) -> DataFrame:
-    if not text:
-        return spark.read.parquet(path)
-    return parse_delimited(spark.read.text(path), ["business_id", "address", "categories"], ["string"] * 3)
-
-
-def read_reviews(spark: SparkSession, path: str, text: bool) -> DataFrame:
-    if not text:
-        return spark.read.parquet(path)
-    return parse_delimited(
-        spark.read.text(path), ["review_id", "user_id", "business_id", "stars"], ["string", "string", "string", "double"]
-    )
-
-
-def read_ratings(spark: SparkSession, path: str, text: bool) -> DataFrame:
-    if not text:
-        return spark.read.parquet(path)
-    parsed = parse_delimited(
-        spark.read.text(path), ["user_id", "item_id", "rating", "seconds"], ["int", "int", "double", "bigint"]
-    ).where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull())
-    return parsed.select("user_id", "item_id", "rating", F.timestamp_seconds(F.coalesce("seconds", F.lit(0))).alias("rated_at"))
-
-
 # ---------------------------------------------------------------------------
 # Line formats
 

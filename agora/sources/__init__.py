@@ -12,6 +12,14 @@ from agora.sources.parse import (
     parse_delimited,
     rejected_profile_lines,
 )
+from agora.sources.readers import (
+    read_businesses,
+    read_delimited,
+    read_friend_lists,
+    read_profile_lines,
+    read_ratings,
+    read_reviews,
+)
 from agora.sources.tables import FEED_TABLES, read_table
 from agora.sources.text_io import read_lines, write_lines, write_ordered_lines
 
@@ -26,7 +34,13 @@ __all__ = [
     "load_reviews",
     "parse_adjacency_lines",
     "parse_delimited",
+    "read_businesses",
+    "read_delimited",
+    "read_friend_lists",
     "read_lines",
+    "read_profile_lines",
+    "read_ratings",
+    "read_reviews",
     "read_table",
     "rejected_profile_lines",
     "write_lines",
