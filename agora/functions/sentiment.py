@@ -11,8 +11,6 @@ same on a table and on a stream.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,20 +31,21 @@ BEFORE_BUT = 0.5
 AFTER_BUT = 1.5
 NEGATION_SPAN = 3
 
-# Lexicons of up to this many entries are embedded in the plan as a constant map.
+# Lexicons of up to this many entries are shipped to every task as one map.
 MAX_LEXICON_ENTRIES = 1_000_000
 
 
 def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> Column:
-    """A constant ``map<string, double>`` column from a ``(token, valence)`` table.
+    """A ``map<string, double>`` column holding a ``(token, valence)`` table.
 
-    The lexicon is a parameter table of bounded size (checked against
-    ``max_entries``), so it is shipped once with the plan, like a broadcast variable.
+    The map is a scalar subquery: Spark builds it once per query from the table and
+    ships it to every task, like a broadcast variable, so scoring stays a row-local
+    expression on tables and streams.  The lexicon is a parameter table whose size is
+    checked against ``max_entries`` first.
     """
     if not row_count_at_most(lexicon, max_entries):
         raise ValueError(f"lexicon has more than {max_entries} entries")
-    entries = {r["token"]: float(r["valence"]) for r in lexicon.select("token", "valence").collect()}
-    return F.from_json(F.lit(json.dumps(entries)), "map<string,double>")
+    return lexicon.select(F.map_from_entries(F.collect_list(F.struct("token", "valence")))).scalar()
 
 
 def word_key(word: Column) -> Column:
@@ -101,11 +100,12 @@ def with_sentiment(df: DataFrame, message: str, lexicon: Column, name: str = "se
     the work per message is linear in its length.  Works on a table and on a stream.
     """
     scored = (
-        df.withColumn("_words", whitespace_words(F.col(message)))
+        df.withColumn("_lexicon", lexicon)
+        .withColumn("_words", whitespace_words(F.col(message)))
         .withColumn("_keys", F.transform(F.col("_words"), word_key))
-        .withColumn("_score", sentiment_score(F.col("_words"), F.col("_keys"), F.col(message), lexicon))
+        .withColumn("_score", sentiment_score(F.col("_words"), F.col("_keys"), F.col(message), F.col("_lexicon")))
     )
-    return scored.withColumn(name, sentiment_label(F.col("_score"))).drop("_words", "_keys", "_score")
+    return scored.withColumn(name, sentiment_label(F.col("_score"))).drop("_lexicon", "_words", "_keys", "_score")
 
 
 def sentiment_label(score: Column) -> Column:
