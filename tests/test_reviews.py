@@ -117,3 +117,22 @@ def test_approximate_aggregates(spark, sf001):
     assert set(approx) == set(exact)
     errors = sorted(abs(approx[k] - exact[k]) / exact[k] for k in exact)
     assert errors[int(0.95 * len(errors))] <= 0.05 and errors[-1] <= 0.10
+
+
+def test_approximate_median_rank(spark, sf001):
+    b = load_businesses(read_table(spark, sf001, "businesses"))
+    r = load_reviews(read_table(spark, sf001, "reviews"))
+    members = rv.category_membership(b).join(rv.distinct_review_triples(r), "business_id")
+    stars = {}
+    for row in members.select("category", "stars").collect():
+        stars.setdefault(row.category, []).append(row.stars)
+    got = {x.category: (x.triples, x.median_stars) for x in rv.approx_category_star_median(b, r).collect()}
+    assert set(got) == set(stars)
+    for category, values in stars.items():
+        values.sort()
+        n = len(values)
+        triples, median = got[category]
+        assert triples == n
+        target = -(-n // 2)
+        ranks = [i + 1 for i, v in enumerate(values) if v == median]
+        assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
