@@ -13,6 +13,8 @@ produce quadratic intermediate results.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -343,16 +345,18 @@ def hop_distances(pairs: DataFrame, source: int, max_hops: int | None = None) ->
     """``(user_id, hops)``: breadth-first distances from ``source`` in G.
 
     Each round expands only the newest frontier and drops ids already reached, so
-    every edge is crossed at most twice overall.  A source outside G gives the single
-    row ``(source, 0)``.
+    every edge is crossed at most twice overall.  Each frontier is written once as its
+    own table and the reached set is their union, so a round writes only what it
+    newly reached.  A source outside G gives the single row ``(source, 0)``.
     """
     und = partitioned_edges(materialize(undirected_edges(pairs)), "src")
     spark = pairs.sparkSession
-    visited = materialize(spark.range(1).select(F.lit(source).cast("bigint").alias("user_id"), F.lit(0).alias("hops")))
-    frontier = visited
+    frontier = materialize(spark.range(1).select(F.lit(source).cast("bigint").alias("user_id"), F.lit(0).alias("hops")))
+    levels = [frontier]
     hop = 0
     while max_hops is None or hop < max_hops:
         hop += 1
+        visited = reduce(DataFrame.unionByName, levels).select("user_id")
         reached = (
             und.join(frontier.select(F.col("user_id").alias("src")), "src")
             .select(F.col("dst").alias("user_id"))
@@ -360,12 +364,12 @@ def hop_distances(pairs: DataFrame, source: int, max_hops: int | None = None) ->
             .join(visited, "user_id", "left_anti")
             .select("user_id", F.lit(hop).alias("hops"))
         )
-        frontier = materialize(reached)
+        frontier = materialize(reached, "bfs-level")
         if frontier.limit(1).count() == 0:
             break
-        visited = materialize(visited.unionByName(frontier))
+        levels.append(frontier)
     und.unpersist()
-    return visited
+    return reduce(DataFrame.unionByName, levels)
 
 
 def approx_two_hop_reach(pairs: DataFrame, lg_k: int = 12) -> DataFrame:
