@@ -188,3 +188,21 @@ def test_components_match_duckdb_sql(spark, odd):
     edges = listed_edges(read_table(spark, odd, "friend_lists"))
     result = ga.connected_components(g.friend_pairs(edges), edges.select("user_id").distinct())
     assert_matches_sql(result, ga.CONNECTED_COMPONENTS_SQL, odd)
+
+
+def test_similar_users_on_odd_table(spark, odd):
+    edges = listed_edges(read_table(spark, odd, "friend_lists"))
+    lists = {}
+    for r in edges.collect():
+        lists.setdefault(r.user_id, set()).add(r.friend_id)
+    eligible = sorted(u for u, fs in lists.items() if len(fs) >= 5)
+    truth = {}
+    for i, a in enumerate(eligible):
+        for b in eligible[i + 1:]:
+            shared = len(lists[a] & lists[b])
+            if shared:
+                truth[(a, b)] = shared / len(lists[a] | lists[b])
+    got = {(r.user_a, r.user_b): r.similarity for r in ga.similar_users(edges).collect()}
+    assert all(truth.get(p, 0) >= 0.4 and abs(s - truth[p]) <= 0.1 for p, s in got.items())
+    strong = [p for p, j in truth.items() if j >= 0.6]
+    assert strong and sum(p in got for p in strong) >= 0.9 * len(strong)
