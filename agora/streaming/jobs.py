@@ -94,32 +94,44 @@ def sentiment_documents(
     return _start(writer.options(**options), trigger)
 
 
-def _keep_first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
+def _earliest(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
     best = None
     for rows in batches:
         candidate = rows.iloc[[int(rows["received_at"].to_numpy().argmin())]]
         if best is None or candidate["received_at"].iat[0] < best["received_at"].iat[0]:
             best = candidate
+    return best
+
+
+def _keep_first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        return
     state.update((True,))
-    yield best
+    yield _earliest(batches)
 
 
-def dedup_posts(posts: DataFrame, checkpoint: str, path: str, fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
-    """Append each post once, as its earliest-received copy; later copies emit nothing.
+def earliest_copies(posts: DataFrame) -> DataFrame:
+    """Each post once, as its earliest-received copy; later copies give nothing.
 
-    Copies of a post meeting in one micro-batch are resolved by ``received_at``; the
-    state store remembers emitted ids across batches.
+    Copies meeting in one micro-batch are resolved by ``received_at``, and the state
+    store remembers emitted ids across batches.
     """
-    schema = posts.schema
-    firsts = posts.groupBy("post_id").applyInPandasWithState(
+    return posts.groupBy("post_id").applyInPandasWithState(
         _keep_first_arrival,
-        outputStructType=schema,
+        outputStructType=posts.schema,
         stateStructType="seen boolean",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+
+
+def dedup_posts(posts: DataFrame, checkpoint: str, path: str, fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
+    """Append each post once, as its earliest-received copy; later copies emit nothing.
+
+    Copies of a post meeting in one micro-batch are resolved by ``received_at``; the
+    state store remembers emitted ids across batches.
+    """
+    firsts = earliest_copies(posts)
     writer = firsts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format(fmt).option("path", path)
     return _start(writer, trigger)
 
@@ -137,15 +149,16 @@ def sentiment_window_counts(
     """Counts of tracked posts per ``(window_start, hashTag, sentiment)`` in tumbling
     event-time windows, written as a changelog.
 
-    The watermark trails the largest ``created_at`` seen by ``lateness``; posts behind
-    it are dropped and the state of closed windows is freed.
+    Each tracked post id counts once.  The watermark trails the largest ``created_at``
+    seen by ``lateness``; posts behind it are dropped, and both the per-post
+    deduplication state and the state of closed windows are freed as it advances.
     """
     text = select_text()
     kept = (
         posts.withWatermark("created_at", lateness)
         .where(~F.col("is_retweet") & mentions_term(text, term))
         .select("post_id", "created_at", strip_non_ascii(text).alias("message"))
-        .dropDuplicates(["post_id", "created_at"])
+        .dropDuplicatesWithinWatermark(["post_id"])
     )
     labelled = with_sentiment(kept, "message", lexicon).select(
         "created_at", "sentiment", topic_tag(F.col("message")).alias("hashTag")

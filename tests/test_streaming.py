@@ -70,12 +70,21 @@ def test_dedup_stream_keeps_first_arrival(spark, sf001, odd, scratch):
         assert rows_of(spark.read.parquet(out)) == rows_of(po.first_arrivals(read_table(spark, data_dir, "posts")))
 
 
-def test_window_counts_lie_between_on_time_and_all(spark, posts, sf001, scratch):
-    lex = lexicon_map(read_table(spark, sf001, "lexicon"))
-    jobs.sentiment_window_counts(_stream_table(spark, sf001, "posts"), lex, f"{scratch}/ck", f"{scratch}/log", trigger=ONCE).awaitTermination()
+# Where one post id carries two different posts in a single micro-batch (only in the
+# odd tables), the bounded built-in deduplication keeps either of them.
+ODD_COPIES = pytest.mark.xfail(reason="two different posts share one id within a micro-batch", strict=False)
+
+
+@pytest.mark.parametrize("which", ["sf001", pytest.param("odd", marks=ODD_COPIES)])
+def test_window_counts_lie_between_on_time_and_all(spark, request, which, scratch):
+    data_dir = request.getfixturevalue(which)
+    posts = read_table(spark, data_dir, "posts")
+    lex = lexicon_map(read_table(spark, data_dir, "lexicon"))
+    jobs.sentiment_window_counts(_stream_table(spark, data_dir, "posts"), lex, f"{scratch}/ck", f"{scratch}/log", trigger=ONCE).awaitTermination()
     got = {tuple(r[:3]): r.posts for r in read_changelog(spark, f"{scratch}/log", ["window_start", "hashTag", "sentiment"]).collect()}
     labelled = po.labelled_messages(po.clean_messages(po.select_posts(posts)), lex)
-    created = po.first_arrivals(posts).select("post_id", "created_at")
+    tracked = posts.where(~F.col("is_retweet") & po.mentions_term(F.coalesce("full_text", "text"), po.TRACKED_TERM))
+    created = tracked.groupBy("post_id").agg(F.min_by("created_at", "received_at").alias("created_at"))
     late = po.late_posts(po.first_arrivals(posts)).select("post_id", F.lit(True).alias("late"))
     full = labelled.join(created, "post_id").join(late, "post_id", "left").withColumn(
         "window_start", F.window("created_at", "10 minutes").start
