@@ -77,15 +77,22 @@ SELECT user_id, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY user_id
 # Graph shapes
 
 
-def partitioned_edges(edges: DataFrame, key: str) -> DataFrame:
+EDGES_PER_PARTITION = 4_000_000  # about 100 MB of (src, dst) rows in memory
+
+
+def partitioned_edges(edges: DataFrame, key: str, rows_per_partition: int = EDGES_PER_PARTITION) -> DataFrame:
     """``edges`` hash-partitioned by ``key`` and persisted.
 
     Iterations join the edges with small per-node state every round; with the edges
     already partitioned by the join key, Spark keeps them in place and only the
-    per-node state is shuffled (or broadcast).  Persisted blocks that are lost are
+    per-node state is shuffled (or broadcast).  The partition count follows the edge
+    count (``rows_per_partition`` each) and is at least the cluster's parallelism, so
+    partitions fit in memory on a large graph, every core has work, and a small graph
+    is not spread over many near-empty tasks.  Persisted blocks that are lost are
     recomputed from lineage.  Call ``unpersist()`` when done.
     """
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    n = max(cores, -(-edges.count() // rows_per_partition))
     return edges.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
 
 
