@@ -165,3 +165,17 @@ def test_dedup_and_running_ratings_survive_restarts(spark, posts, sf001, scratch
     assert spark.read.parquet(log).select("batch_id").distinct().count() == batches
     got = read_changelog(spark, log, ["business_id"])
     assert rows_of(got) == rows_of(rv.business_triple_ratings(load_reviews(reviews)))
+
+
+def test_rating_table_ignores_an_interrupted_merge(spark, sf001, scratch):
+    reviews = read_table(spark, sf001, "reviews")
+    batch = md5_bucket(F.col("review_id"), 2)
+    table = f"{scratch}/table"
+    merge_reviews(spark, table, reviews.where(batch == 0))
+    # A merge that died after writing its new triples but before its snapshot.
+    load_reviews(reviews.where(batch == 1)).select("business_id", "user_id", "stars").distinct().write.parquet(
+        f"{table}/triples/version=1"
+    )
+    assert committed_versions(spark, table) == [0]
+    assert merge_reviews(spark, table, reviews.where(batch == 1)) == 1
+    assert rows_of(read_ratings(spark, table)) == rows_of(rv.business_triple_ratings(load_reviews(reviews)))
