@@ -212,11 +212,10 @@ def connected_components(pairs: DataFrame, extra_nodes: DataFrame | None = None,
     edges = materialize(_canonical(pairs.select(F.col("user_a").alias("a"), F.col("user_b").alias("b"))))
     for _ in range(max_rounds):
         nxt = materialize(_small_star(_large_star(edges)))
-        changed = nxt.join(edges, ["a", "b"], "left_anti").limit(1).count() + edges.join(
-            nxt, ["a", "b"], "left_anti"
-        ).limit(1).count()
+        # Both sets are distinct pairs: equal sizes plus containment means equality.
+        same = nxt.count() == edges.count() and nxt.join(edges, ["a", "b"], "left_anti").limit(1).count() == 0
         edges = nxt
-        if changed == 0:
+        if same:
             break
     labels = _both_ways(edges).groupBy(F.col("u").alias("user_id")).agg(
         F.least(F.min("v"), F.col("user_id")).alias("component_id")
