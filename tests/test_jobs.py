@@ -6,6 +6,7 @@ import os
 import pytest
 
 from agora.plans.jobs import main
+from agora.sources.readers import read_ratings
 
 # Made-up input files for the test, in the raw text formats the jobs accept.
 ADJACENCY = "1\t2,3,4,10\n2\t1,3,4\n3\t1,2\n4\t1,2\n10\t1,2,10\n5\t\n6\t99\ngarbage\n"
@@ -77,3 +78,11 @@ def test_review_jobs(spark, scratch):
     assert _lines(f"{scratch}/cats") == ["Food\t2", "Bars\t1", "Books\t1", "Diner (New)\t1", "Mags\t1"]
     main(["top-categories", biz, f"{scratch}/topcats", "--input-format", "text", "--k", "2"])
     assert _lines(f"{scratch}/topcats") == ["Food\t2", "Mags\t1"]
+
+
+def test_text_rating_reader(spark, scratch):
+    # Made-up rating lines: a good line, a short one, a non-numeric rating and a line
+    # without its time field.
+    path = _file(scratch, "ratings.dat", "1::10::4::1600000000\n2::20\n3::30::x::1\n4::40::5\n")
+    rows = sorted((r.user_id, r.item_id, r.rating, r.rated_at.year) for r in read_ratings(spark, path, text=True).collect())
+    assert rows == [(1, 10, 4.0, 2020), (4, 40, 5.0, 1970)]
