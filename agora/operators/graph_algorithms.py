@@ -260,8 +260,8 @@ def pagerank(
     edges = partitioned_edges(edges, "src")
     ranks = materialize(nodes.select("id", "outdeg", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
+    dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
-        dangling = ranks.where(F.col("outdeg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = (
             edges.join(
                 ranks.where(F.col("outdeg") > 0).select(
@@ -272,14 +272,20 @@ def pagerank(
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum("share").alias("incoming"))
         )
+        spread = base + damping * dangling / n
         new = ranks.select("id", "outdeg", F.col("rank").alias("old")).join(contrib, "id", "left").select(
             "id",
             "outdeg",
             "old",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("incoming", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
+            (F.lit(spread) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank"),
         )
         new = materialize(new)
-        change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        # One pass over the new ranks gives the convergence measure and the next
+        # round's dangling mass.
+        change, dangling = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+            F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))), F.lit(0.0)),
+        ).first()
         ranks = new.drop("old")
         if change is not None and change < tolerance:
             break
