@@ -1,5 +1,6 @@
 """Rating split, factor model, errors and recommendations."""
 
+import hashlib
 import math
 import random
 
@@ -7,6 +8,7 @@ import pytest
 from conftest import assert_matches_sql, rows_of
 from pyspark.sql import functions as F
 
+from agora.functions.hashing import md5_bucket
 from agora.operators import recommend as rc
 from agora.sources import load_ratings, read_table
 
@@ -100,3 +102,10 @@ def test_matches_duckdb_sql(spark, request, case, which):
     data_dir = request.getfixturevalue(which)
     build, sql = SQL_CASES[case]
     assert_matches_sql(build(read_table(spark, data_dir, "ratings")), sql, data_dir)
+
+
+def test_md5_bucket_matches_hashlib(spark):
+    keys = [f"{u}:{i}:0" for u in range(1, 40) for i in (1, 7, 99, 12345)] + ["", "é:1:0"]
+    df = spark.createDataFrame([(k,) for k in keys], "k string").select("k", md5_bucket(F.col("k"), 10).alias("b"))
+    for row in df.collect():
+        assert row.b == int(hashlib.md5(row.k.encode("utf-8")).hexdigest()[:8], 16) % 10
