@@ -179,3 +179,14 @@ def test_rating_table_ignores_an_interrupted_merge(spark, sf001, scratch):
     assert committed_versions(spark, table) == [0]
     assert merge_reviews(spark, table, reviews.where(batch == 1)) == 1
     assert rows_of(read_ratings(spark, table)) == rows_of(rv.business_triple_ratings(load_reviews(reviews)))
+
+
+def test_trending_stream_across_restarts(spark, posts, scratch):
+    src, log, ck = f"{scratch}/posts", f"{scratch}/log", f"{scratch}/ck"
+    cut = posts.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
+    _drop(spark, posts.where(F.unix_micros("received_at") <= cut), src, 1)
+    jobs.hashtag_window_counts(_stream(spark, src, posts.schema), ck, log, trigger=ONCE).awaitTermination()
+    _drop(spark, posts.where(F.unix_micros("received_at") > cut), src, 2)
+    jobs.hashtag_window_counts(_stream(spark, src, posts.schema), ck, log, trigger=ONCE).awaitTermination()
+    streamed = po.top_tags_per_window(read_changelog(spark, log, ["window_start", "tag"]))
+    assert rows_of(streamed) == rows_of(po.trending_hashtags(po.first_arrivals(posts)))
