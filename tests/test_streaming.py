@@ -190,3 +190,20 @@ def test_trending_stream_across_restarts(spark, posts, scratch):
     jobs.hashtag_window_counts(_stream(spark, src, posts.schema), ck, log, trigger=ONCE).awaitTermination()
     streamed = po.top_tags_per_window(read_changelog(spark, log, ["window_start", "tag"]))
     assert rows_of(streamed) == rows_of(po.trending_hashtags(po.first_arrivals(posts)))
+
+
+def test_documents_stream_restart_adds_nothing(spark, sf001, scratch):
+    topic, docs = f"{scratch}/topic", f"{scratch}/docs"
+    jobs.publish_tracked_posts(_stream_table(spark, sf001, "posts"), f"{scratch}/ck1", fmt="parquet", path=topic, trigger=ONCE).awaitTermination()
+    lex = lexicon_map(read_table(spark, sf001, "lexicon"))
+
+    def run():
+        jobs.sentiment_documents(
+            read_topic(spark, "tweets", fmt="parquet", path=topic), lex, f"{scratch}/ck2", path=docs, trigger=ONCE
+        ).awaitTermination()
+
+    run()
+    first = spark.read.schema("post_id bigint").json(docs).count()
+    run()
+    again = spark.read.schema("post_id bigint").json(docs)
+    assert again.count() == first == again.select("post_id").distinct().count()
