@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.format import shortest_double_text
 from agora.operators import reviews as rv
-from agora.sources import load_businesses, load_reviews, read_table
+from agora.sources import load_businesses, load_reviews, parse_delimited, read_table
 
 # Made-up directory and review lines for the test.
 BUSINESSES = [
@@ -136,3 +136,17 @@ def test_approximate_median_rank(spark, sf001):
         target = -(-n // 2)
         ranks = [i + 1 for i, v in enumerate(values) if v == median]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_parse_delimited_edge_cases(spark):
+    # Made-up raw review lines: extra fields, a short line, a bad number, an empty line.
+    raw = spark.createDataFrame(
+        [("r1::u1::b1::4.0::extra",), ("r2::u2",), ("r3::u3::b3::x",), ("",), ("r5::u5::b5::5",)], "value string"
+    )
+    rows = parse_delimited(raw, ["review_id", "user_id", "business_id", "stars"], ["string", "string", "string", "double"])
+    got = sorted((tuple(r) for r in rows.collect()), key=repr)
+    assert got == sorted(
+        [("r1", "u1", "b1", 4.0), ("r2", "u2", None, None), ("r3", "u3", "b3", None), ("", None, None, None), ("r5", "u5", "b5", 5.0)],
+        key=repr,
+    )
+    assert load_reviews(rows).count() == 2
