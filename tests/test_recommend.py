@@ -109,3 +109,19 @@ def test_md5_bucket_matches_hashlib(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k string").select("k", md5_bucket(F.col("k"), 10).alias("b"))
     for row in df.collect():
         assert row.b == int(hashlib.md5(row.k.encode("utf-8")).hexdigest()[:8], 16) % 10
+
+
+def test_similar_items_find_the_nearest_neighbour(planted):
+    df, _, _ = planted
+    model = rc.train_als(df, rank=4, max_iter=5)
+    factors = {r.id: r.features for r in model.itemFactors.collect()}
+
+    def cosine(a, b):
+        return sum(x * y for x, y in zip(a, b)) / math.sqrt(sum(x * x for x in a) * sum(y * y for y in b))
+
+    nearest = {i: max((j for j in factors if j != i), key=lambda j: cosine(factors[i], factors[j])) for i in factors}
+    top = {r.item_id: (r.similar_item_id, r.cosine) for r in rc.similar_items(model, k=5).where("position = 1").collect()}
+    hits = sum(1 for i, (j, _) in top.items() if j == nearest[i])
+    assert hits >= 0.8 * len(factors)
+    for i, (j, c) in top.items():
+        assert abs(c - cosine(factors[i], factors[j])) < 1e-4
