@@ -125,3 +125,25 @@ def test_similar_items_find_the_nearest_neighbour(planted):
     assert hits >= 0.8 * len(factors)
     for i, (j, c) in top.items():
         assert abs(c - cosine(factors[i], factors[j])) < 1e-4
+
+
+def test_recommendations_equal_brute_force_top_k(planted):
+    df, _, _ = planted
+    model = rc.train_als(df, rank=4, max_iter=5)
+    users = {r.id: r.features for r in model.userFactors.collect()}
+    items = {r.id: r.features for r in model.itemFactors.collect()}
+    rated = {}
+    for r in df.select("user_id", "item_id").collect():
+        rated.setdefault(r.user_id, set()).add(r.item_id)
+    got = {}
+    for r in rc.recommend_unrated(model, df, k=10).collect():
+        got.setdefault(r.user_id, []).append((r.position, r.item_id, r.score))
+    for u, vec in users.items():
+        scores = sorted(
+            ((sum(a * b for a, b in zip(vec, items[i])), i) for i in items if i not in rated.get(u, set())),
+            key=lambda t: (-t[0], t[1]),
+        )[:10]
+        mine = [i for _, i, _ in sorted(got.get(u, []))]
+        assert len(mine) == len(scores)
+        # Float32 factors can reorder near-equal scores; compare the score sequences.
+        assert [round(s, 4) for s, _ in scores] == [round(sc, 4) for _, _, sc in sorted(got.get(u, []))]
