@@ -147,3 +147,13 @@ def test_recommendations_equal_brute_force_top_k(planted):
         assert len(mine) == len(scores)
         # Float32 factors can reorder near-equal scores; compare the score sequences.
         assert [round(s, 4) for s, _ in scores] == [round(sc, 4) for _, _, sc in sorted(got.get(u, []))]
+
+
+def test_factor_rows_cover_training_ids(planted):
+    _, train, _ = planted
+    factors = rc.als_factors(rc.train_als(train, rank=10, max_iter=5)).collect()
+    users = {r.user_id for r in train.select("user_id").distinct().collect()}
+    items = {r.item_id for r in train.select("item_id").distinct().collect()}
+    assert {r.id for r in factors if r.kind == "user"} == users
+    assert {r.id for r in factors if r.kind == "item"} == items
+    assert all(len(r.features) == 10 and all(math.isfinite(x) for x in r.features) for r in factors)
