@@ -117,3 +117,10 @@ def test_matches_duckdb_sql(spark, request, case, which):
     edges = listed_edges(read_table(spark, data_dir, "friend_lists"))
     build, sql = SQL_CASES[case]
     assert_matches_sql(build(edges, read_table(spark, data_dir, "profile_lines")), sql, data_dir)
+
+
+def test_age_distribution_accounts_for_every_profile(spark, sf001, odd):
+    for data_dir in (sf001, odd):
+        profiles = load_profiles(read_table(spark, data_dir, "profile_lines"))
+        total = pr.age_distribution(pr.profile_ages(profiles)).agg(F.sum("users")).first()[0]
+        assert total == profiles.count()

@@ -58,3 +58,11 @@ def test_matches_duckdb_sql(spark, request, case, which):
     data_dir = request.getfixturevalue(which)
     build, sql = SQL_CASES[case]
     assert_matches_sql(build(read_table(spark, data_dir, "profile_lines")), sql, data_dir)
+
+
+def test_token_occurrences_account_for_every_field(spark, odd):
+    tokens = ti.line_tokens(ti.number_lines(read_table(spark, odd, "profile_lines")))
+    counts = ti.token_counts(tokens)
+    assert counts.agg({"occurrences": "sum"}).first()[0] == tokens.count()
+    index = ti.inverted_index(tokens)
+    assert index.selectExpr("sum(size(line_nos))").first()[0] == tokens.count()
