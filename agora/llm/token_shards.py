@@ -63,7 +63,7 @@ def _index(keys: np.ndarray, has_key: np.ndarray, lengths: np.ndarray) -> bytes:
     np.savez(
         out, keys=keys, has_key=has_key, starts=starts, rows=rows, prints=prints,
         sizes=perfect.sizes, marks=np.packbits(perfect.marks), n_marks=len(perfect.marks),
-    )
+    )
     return out.getvalue()
 
 
