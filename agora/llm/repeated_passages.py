@@ -37,18 +37,18 @@ def samples(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
     Places and windows are byte positions in the slice."""
     size = len(part.data)
-    starts = np.arange(max(0, size - GRAM + 1))
     if size < LENGTH:
         return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
-    grams = part.span_hashes(starts, starts + GRAM)
-    least, width = (grams & ~_PLACE_BITS) | starts.astype(np.uint64), 1
+    grams = part.run_hashes(GRAM)
+    least, width = (grams & ~_PLACE_BITS) | np.arange(len(grams), dtype=np.uint64), 1
     while 2 * width <= REACH + 1:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     rest = REACH + 1 - width
     least = np.minimum(least[: len(least) - rest], least[rest:])
-    rows = np.searchsorted(part.offsets, np.arange(len(least)), side="right") - 1
-    inside = np.flatnonzero(np.arange(len(least)) + LENGTH <= part.offsets[rows + 1])
-    places, rows = (least[inside] & _PLACE_BITS).astype(np.int64), rows[inside]
+    windows = np.maximum(np.diff(part.offsets) - LENGTH + 1, 0)
+    rows = np.repeat(np.arange(part.rows), windows)
+    inside = np.arange(len(rows)) + np.repeat(part.offsets[:-1] - np.cumsum(windows) + windows, windows)
+    places = (least[inside] & _PLACE_BITS).astype(np.int64)
     new = np.append(True, (places[1:] != places[:-1]) | (rows[1:] != rows[:-1]))[: len(places)]
     firsts = np.flatnonzero(new)
     lasts = np.append(firsts[1:], len(places))[: len(firsts)] - 1

@@ -30,8 +30,8 @@ _SPACE[[32, *range(9, 14)]] = True
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the splitmix finaliser)."""
     with np.errstate(over="ignore"):
-        x = values.astype(np.uint64, copy=True)
-        x ^= x >> np.uint64(30)
+        x = values.astype(np.uint64, copy=False)
+        x = x ^ (x >> np.uint64(30))
         x *= np.uint64(0xBF58476D1CE4E5B9)
         x ^= x >> np.uint64(27)
         x *= np.uint64(0x94D049BB133111EB)
@@ -80,6 +80,11 @@ class TextSlice:
         lengths = (ends - starts).astype(np.uint64)
         return mix((self.prefix[ends] - self.prefix[starts]) * shift[starts] + lengths)
 
+    def run_hashes(self, size: int) -> np.ndarray:
+        """A hash of the ``size`` bytes from each place of the slice on."""
+        count = len(self.data) - size + 1
+        return mix((self.prefix[size:] - self.prefix[:count]) * _powers(_size_class(len(self.data)), _INVERSE)[:count])
+
     @cached_property
     def spaces(self) -> np.ndarray:
         return _SPACE[self.data]
