@@ -73,7 +73,8 @@ def entity_pattern() -> str:
     for kind in KINDS.values():
         parts.append(_numbered(kind.pattern, groups))
         groups += r"\1" in kind.pattern
-    return "|".join(f"(?:{p})" for p in parts)
+    # letters inside a word begin nothing, which most places of a text fail at once
+    return rf"(?:(?=[0-9+(])|(?<![A-Za-z0-9]))(?:{'|'.join(parts)})"
 
 
 def _by_kind(kind: Column, values: dict[str, Column], default: Column) -> Column:
@@ -89,7 +90,7 @@ def _may_hold_entity(text: Column) -> Column:
     out = text.rlike("[0-9@]")
     for sign in signs:
         out |= text.contains(sign)
-    return out | text.rlike(r"(?i)\b(?:password|passwd|secret|token|api_?key)\s{0,2}:")
+    return out | text.contains(":") & text.rlike(r"(?i)\b(?:password|passwd|secret|token|api_?key)\s{0,2}:")
 
 
 def _described(entities: DataFrame) -> DataFrame:
@@ -178,11 +179,9 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> tupl
     """
     found, row, made = (fresh_name(docs, n) for n in ("entities", "row_key", "replacements"))
     pattern = entity_pattern()
-    none = F.array().cast("array<string>")
-    matches = F.when(_may_hold_entity(F.col(text)), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-    searched = docs.withColumn(found, F.coalesce(matches, none))
-    clean = searched.where(F.size(found) == 0)
-    dirty = searched.where(F.size(found) > 0).withColumn(row, F.xxhash64(text))
+    has_entity = F.coalesce(_may_hold_entity(F.col(text)) & F.col(text).rlike(pattern), F.lit(False))
+    clean = docs.where(~has_entity)
+    dirty = docs.where(has_entity).withColumn(found, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).withColumn(row, F.xxhash64(text))
     dirty = materialize(dirty, "texts-with-entities")
     held = dirty.select(F.col(row).alias("row"), F.explode(F.array_distinct(found)).alias("entity")).distinct()
     table = surrogates(held.select("entity"), key)
@@ -192,8 +191,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> tupl
     new = F.transform(F.col(found), lambda e: F.element_at(F.col(made), e))
     pieces = F.zip_with(gaps, new, lambda gap, entity: F.concat(gap, F.coalesce(entity, F.lit(""))))
     replaced = joined.withColumn(text, F.array_join(pieces, ""))
-    columns = [*docs.columns, F.size(found).alias(found)]
-    return replaced.select(*columns).unionByName(clean.select(*columns)), found
+    counted = replaced.select(*docs.columns, F.size(found).alias(found))
+    return counted.unionByName(clean.withColumn(found, F.lit(0))), found
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "change me") -> DataFrame:
