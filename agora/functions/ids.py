@@ -14,4 +14,4 @@ def parse_id(token: Column | str, strip: str = " \t") -> Column:
     """
     c = F.col(token) if isinstance(token, str) else token
     trimmed = F.trim(c, F.lit(strip))
-    return F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("bigint"))

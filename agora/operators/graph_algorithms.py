@@ -199,18 +199,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(centre))
 
 
-def connected_components(pairs: DataFrame, extra_nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
+def connected_components(pairs: DataFrame, extra_nodes: DataFrame | None = None) -> DataFrame:
     """``(user_id, component_id)``: each node labelled by the smallest id of its component.
 
     Alternates the large-star and small-star steps of Kiveris et al. ("Connected
     Components in MapReduce and Beyond", 2014) until the edge set stops changing; it
     then forms one star per component around its smallest node.  Every step is a
-    per-edge map and a min-aggregation, so no node's neighbourhood is gathered in one
-    place, and it needs O(log^2 n) rounds.  ``extra_nodes`` (``user_id``) adds nodes
+    per-edge map and a min-aggregation joined by node, so a large star's centre is a hot
+    key of that join; it needs O(log^2 n) rounds.  ``extra_nodes`` (``user_id``) adds nodes
     without edges, each its own component.
     """
     edges = materialize(_canonical(pairs.select(F.col("user_a").alias("a"), F.col("user_b").alias("b"))))
-    for _ in range(max_rounds):
+    while True:
         nxt = materialize(_small_star(_large_star(edges)))
         # Both sets are distinct pairs: equal sizes plus containment means equality.
         same = nxt.count() == edges.count() and nxt.join(edges, ["a", "b"], "left_anti").limit(1).count() == 0
@@ -236,7 +236,6 @@ def pagerank(
     listed: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-5,
-    max_iter: int = 200,
 ) -> DataFrame:
     """``(user_id, rank)`` over directed listings ``(user_id, friend_id)``.
 
@@ -261,7 +260,7 @@ def pagerank(
     ranks = materialize(nodes.select("id", "outdeg", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
     dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))), F.lit(0.0))).first()[0]
-    for _ in range(max_iter):
+    while True:
         contrib = (
             edges.join(
                 ranks.where(F.col("outdeg") > 0).select(
@@ -318,29 +317,27 @@ def label_propagation(pairs: DataFrame, rounds: int = 5) -> DataFrame:
 # k-core
 
 
-def core_numbers(pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def core_numbers(pairs: DataFrame) -> DataFrame:
     """``(user_id, core)``: the largest k whose k-core contains the node.
 
     Distributed h-index iteration (Montresor, De Pellegrini and Miorandi, 2013): each
     estimate starts at the degree and becomes the largest h such that h neighbours
     have estimates of at least h, never rising; it stops when no estimate changes.
-    Each round is a join and two aggregations over edges.
+    Each round joins the edges once and aggregates them twice.
     """
     und = partitioned_edges(materialize(undirected_edges(pairs)), "src")
     est = materialize(graph_degrees(pairs).select("user_id", F.col("degree").alias("core")))
-    for _ in range(max_rounds):
-        capped = (
-            und.join(est.select(F.col("user_id").alias("src"), F.col("core").alias("e")), "src")
-            .join(est.select(F.col("user_id").alias("dst"), F.col("core").alias("own")), "dst")
-            .select(F.col("dst").alias("user_id"), F.least("e", "own").alias("c"), "own")
-        )
-        per_value = capped.groupBy("user_id", "own", "c").agg(F.count(F.lit(1)).alias("k"))
+    while True:
+        around = und.join(est.select(F.col("user_id").alias("src"), F.col("core").alias("c")), "src")
+        per_value = around.groupBy(F.col("dst").alias("user_id"), "c").agg(F.count(F.lit(1)).alias("k"))
         w = Window.partitionBy("user_id").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, 0)
-        h = (
+        index = (
             per_value.withColumn("at_least", F.sum("k").over(w))
-            .groupBy("user_id", "own")
-            .agg(F.max(F.least("c", "at_least")).cast("bigint").alias("core"))
+            .groupBy("user_id")
+            .agg(F.max(F.least("c", "at_least")).cast("bigint").alias("h"))
         )
+        own = est.select("user_id", F.col("core").alias("own"))
+        h = index.join(own, "user_id").select("user_id", "own", F.least("h", "own").alias("core"))
         new = materialize(h.select("user_id", "core", (F.col("core") != F.col("own")).alias("changed")))
         est = new.select("user_id", "core")
         if new.where("changed").limit(1).count() == 0:

@@ -206,3 +206,8 @@ def test_similar_users_on_odd_table(spark, odd):
     assert all(truth.get(p, 0) >= 0.4 and abs(s - truth[p]) <= 0.1 for p, s in got.items())
     strong = [p for p, j in truth.items() if j >= 0.6]
     assert strong and sum(p in got for p in strong) >= 0.9 * len(strong)
+
+
+def test_core_numbers_of_a_long_chain(spark):
+    chain = spark.range(60).selectExpr("id AS user_a", "id + 1 AS user_b")
+    assert {r.core for r in ga.core_numbers(chain).collect()} == {1}

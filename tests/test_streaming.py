@@ -4,6 +4,9 @@ import pytest
 from conftest import rows_of
 from pyspark.sql import functions as F
 
+from agora.functions.ids import parse_id
+from agora.sources import read_table
+from agora.streaming.sources import read_table_stream
 from agora.functions.hashing import md5_bucket
 from agora.functions.sentiment import lexicon_map
 from agora.operators import posts as po
@@ -207,3 +210,23 @@ def test_documents_stream_restart_adds_nothing(spark, sf001, scratch):
     run()
     again = spark.read.schema("post_id bigint").json(docs)
     assert again.count() == first == again.select("post_id").distinct().count()
+
+
+def test_table_stream_reads_part_files_and_new_ones(spark, sf001, scratch):
+    posts = read_table(spark, sf001, "posts").select("post_id")
+    path = f"{scratch}/posts.parquet"
+
+    def run() -> int:
+        stream = read_table_stream(spark, scratch, "posts").writeStream.option("checkpointLocation", f"{scratch}/ck")
+        stream.trigger(availableNow=True).format("parquet").option("path", f"{scratch}/out").start().awaitTermination()
+        return spark.read.parquet(f"{scratch}/out").count()
+
+    posts.repartition(4).write.parquet(path)
+    assert run() == posts.count()
+    posts.limit(5).write.mode("append").parquet(path)
+    assert run() == posts.count() + 5
+
+
+def test_ids_with_a_line_break_are_invalid(spark):
+    row = spark.createDataFrame([("12\n", "12")], "a string, b string").select(parse_id("a"), parse_id("b")).first()
+    assert tuple(row) == (None, 12)
