@@ -37,3 +37,9 @@ def completed_years(birth: Column | str, as_of: dt.date | str | Column) -> Colum
 
     years = F.floor((ymd(a) - ymd(b)) / 10000).cast("int")
     return F.when(b <= a, years)
+
+
+def utc_month(at: Column | str) -> Column:
+    """First day of the calendar month of a timestamp in UTC, in any session time zone."""
+    day = F.floor(F.unix_seconds(at) / 86400).cast("int")
+    return F.trunc(F.date_from_unix_date(day), "month")

@@ -14,7 +14,7 @@ per-user pair expansion costs on hub users.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.operators.ordering import sort_counts
@@ -116,6 +116,18 @@ WHERE friend_id <> user_id AND friend_id NOT IN (SELECT user_id FROM edges)
 GROUP BY friend_id
 """
 
+PEOPLE_YOU_MAY_KNOW_SQL = f"""
+WITH {LISTED_EDGES_CTE},
+shared AS (
+  SELECT x.user_id, y.user_id AS candidate_id, count(*) AS shared_friends
+  FROM edges x JOIN edges y ON x.friend_id = y.friend_id AND x.user_id <> y.user_id GROUP BY 1, 2
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY shared_friends DESC, candidate_id) AS INTEGER) AS position
+FROM shared s
+WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.user_a = least(s.user_id, s.candidate_id)
+                                          AND p.user_b = greatest(s.user_id, s.candidate_id))
+"""
+
 
 # ---------------------------------------------------------------------------
 # Operators
@@ -145,7 +157,8 @@ def mutual_friend_rows(edges: DataFrame) -> DataFrame:
     """``(user_a, user_b, friend_id)``: one row per shared friend of each pair whose
     users list each other.  Self-listed ids count as friends."""
     pairs = pair_listings(edges).where("reciprocal").select("user_a", "user_b")
-    deg = out_degrees(edges)
+    # a written table, unlike an aggregation, lets a join on it split a hot user
+    deg = materialize(out_degrees(edges), "degrees")
     with_deg = pairs.join(
         deg.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a")), "user_a"
     ).join(deg.select(F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b")), "user_b")
@@ -209,6 +222,30 @@ def top_mutual_pairs(edges: DataFrame) -> DataFrame:
     return counts.where(F.col("mutual_count") == top)
 
 
+def people_you_may_know(edges: DataFrame) -> DataFrame:
+    """``(user_id, candidate_id, shared_friends, position)``: for each user everyone who has a
+    friend in common with them but is not their friend, most shared friends first.
+
+    Each pair is counted once and then given to both users. The work grows with the square of
+    a friend's popularity, as does the result.
+    """
+    a = edges.select(F.col("user_id").alias("user_a"), "friend_id")
+    b = edges.select(F.col("user_id").alias("user_b"), "friend_id")
+    shared = (
+        a.join(b, "friend_id")
+        .where(F.col("user_a") < F.col("user_b"))
+        .groupBy("user_a", "user_b")
+        .agg(F.count(F.lit(1)).alias("shared_friends"))
+    )
+    strangers = shared.join(friend_pairs(edges), ["user_a", "user_b"], "left_anti")
+    both_ways = F.array(
+        F.struct(F.col("user_a").alias("user_id"), F.col("user_b").alias("candidate_id")),
+        F.struct(F.col("user_b").alias("user_id"), F.col("user_a").alias("candidate_id")),
+    )
+    w = Window.partitionBy("user_id").orderBy(F.desc("shared_friends"), F.asc("candidate_id"))
+    return strangers.select(F.inline(both_ways), "shared_friends").withColumn("position", F.row_number().over(w))
+
+
 def mutual_friend_count_histogram(edges: DataFrame) -> DataFrame:
     """``(mutual_count, pairs)``: how many friend pairs share each number of friends."""
     return (

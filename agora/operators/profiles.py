@@ -1,20 +1,23 @@
 """Profile operators: ages, friend profiles, mutual-friend details and age statistics.
 
 Profiles come from ``agora.sources.load_profiles`` (one current row per user).  Friend
-listings are joined to profiles by id with plain equi-joins; Spark picks a broadcast or
-a shuffle join by the measured size of the profile side, and adaptive execution splits
-a friend id listed by a very large number of users.
+listings are joined to profiles by id with plain equi-joins. The profile side is written out
+first: Spark then picks a broadcast or a shuffle join by its measured size, and adaptive
+execution can split a friend id listed by a very large number of users, which it cannot
+where that side is still an aggregation.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.dates import completed_years, parse_mdy_date
 from agora.operators.graph import LISTED_EDGES_CTE, friend_pairs, mutual_friend_rows
+from agora.runtime import materialize
+from agora.sources.parse import PROFILE_FIELDS, profile_candidates
 
 AS_OF = dt.date(2024, 6, 30)
 
@@ -115,11 +118,43 @@ FROM edges e LEFT JOIN ages a ON a.user_id = e.friend_id
 GROUP BY e.user_id
 """
 
+PROFILE_HISTORY_SQL = f"""
+WITH {PROFILES_CTE},
+changes AS (
+  SELECT uid, line_no, f, lag(f[2:10]) OVER (PARTITION BY uid ORDER BY line_no) IS DISTINCT FROM f[2:10] AS changed
+  FROM valid WHERE uid IS NOT NULL
+)
+SELECT uid AS user_id, CAST(row_number() OVER versions AS INTEGER) AS version, line_no AS from_line,
+       lead(line_no) OVER versions AS to_line, f[2] AS first_name, f[3] AS last_name, f[4] AS street, f[5] AS city,
+       f[6] AS state, f[7] AS zip, f[8] AS country, f[9] AS login, f[10] AS dob
+FROM changes WHERE changed WINDOW versions AS (PARTITION BY uid ORDER BY line_no)
+"""
+
 
 # ---------------------------------------------------------------------------
 # Operators
 
 
+def profile_history(profile_lines: DataFrame) -> DataFrame:
+    """``(user_id, version, from_line, to_line, first_name, ...)``: every version of each
+    profile, in file order.
+
+    A valid line opens a new version unless it repeats the user's details exactly as they
+    stood. ``to_line`` is the line that opened the next version, NULL for the current one.
+    """
+    details = F.slice("fields", 2, len(PROFILE_FIELDS) - 1)
+    w = Window.partitionBy("user_id").orderBy("line_no")
+    valid = profile_candidates(profile_lines).where(F.col("field_count_ok") & F.col("user_id").isNotNull())
+    opened = valid.withColumn("repeats", details.eqNullSafe(F.lag(details).over(w))).where(~F.col("repeats"))
+    return opened.select(
+        "user_id",
+        F.row_number().over(w).alias("version"),
+        F.col("line_no").alias("from_line"),
+        F.lead("line_no").over(w).alias("to_line"),
+        *[F.get("fields", i).alias(name) for i, name in enumerate(PROFILE_FIELDS) if i > 0],
+    )
+
+
 def profile_ages(profiles: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """``(user_id, birth_date, age)``: strict ``M/d/yyyy`` birth dates and completed
     years at ``as_of``; NULL for a bad date or one after ``as_of``."""
@@ -130,14 +165,14 @@ def profile_ages(profiles: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
 def friend_profiles(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     """``(user_id, friend_id, first_name, dob)`` for every listing; NULL details when
     the friend has no profile."""
-    details = profiles.select(F.col("user_id").alias("friend_id"), "first_name", "dob")
+    details = materialize(profiles.select(F.col("user_id").alias("friend_id"), "first_name", "dob"), "profiles")
     return edges.join(details, "friend_id", "left").select("user_id", "friend_id", "first_name", "dob")
 
 
 def mutual_friend_details(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     """``(user_a, user_b, mutual array<struct<user_id, first_name, dob>>)`` for every
     friend pair, ordered by id; shared friends match by id, so namesakes stay apart."""
-    details = profiles.select(F.col("user_id").alias("friend_id"), "first_name", "dob")
+    details = materialize(profiles.select(F.col("user_id").alias("friend_id"), "first_name", "dob"), "profiles")
     rows = mutual_friend_rows(edges).join(details, "friend_id", "left")
     lists = rows.groupBy("user_a", "user_b").agg(
         F.array_sort(
@@ -154,7 +189,7 @@ def mutual_friend_details(edges: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _friend_ages(edges: DataFrame, ages: DataFrame) -> DataFrame:
     """Listings with the friend's age (NULL when unknown), one row per listing."""
-    known = ages.where(F.col("age").isNotNull()).select(F.col("user_id").alias("friend_id"), "age")
+    known = materialize(ages.where(F.col("age").isNotNull()).select(F.col("user_id").alias("friend_id"), "age"), "ages")
     return edges.join(known, "friend_id", "left")
 
 
@@ -177,7 +212,7 @@ def friend_age_stats(edges: DataFrame, ages: DataFrame) -> DataFrame:
 def friend_age_gap_distribution(edges: DataFrame, ages: DataFrame) -> DataFrame:
     """``(age_gap, pairs)``: friend pairs per absolute age difference, over pairs where
     both users have a known age."""
-    known = ages.where(F.col("age").isNotNull())
+    known = materialize(ages.where(F.col("age").isNotNull()).select("user_id", "age"), "ages")
     a = known.select(F.col("user_id").alias("user_a"), F.col("age").alias("age_a"))
     b = known.select(F.col("user_id").alias("user_b"), F.col("age").alias("age_b"))
     gaps = friend_pairs(edges).join(a, "user_a").join(b, "user_b")

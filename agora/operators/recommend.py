@@ -2,17 +2,19 @@
 
 The split is a hash of ``user:item:seed``, so it is reproducible and does not depend on
 partitioning (``randomSplit`` does).  Training, scoring and error computation are
-distributed; only one number per model reaches the driver when results are read.
+distributed.  Recommendations pass the item factors through the driver, one bounded block
+at a time, to broadcast them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.feature import BucketedRandomProjectionLSH, Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from agora.functions.hashing import md5_bucket
 from agora.runtime import materialize
 
 RANKS = (4, 8, 10, 12, 16)
+BLOCK_ITEMS = 100_000
+SCORES_AT_ONCE = 4_000_000
 
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating the same results over the raw tables; the tests compare with it.
@@ -166,59 +170,93 @@ def item_rating_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _score_block(block, k: int):
+    """A function for ``mapInPandas`` that gives each query row its ``k`` best items of one
+    block, ``(ids, factors)`` with ascending ids, leaving out the ids in its ``skip``."""
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, factors = block.value
+        rows_at_once = max(1, SCORES_AT_ONCE // len(ids))
+        best = min(k, len(ids))
+        for batch in batches:
+            for start in range(0, len(batch), rows_at_once):
+                part = batch.iloc[start : start + rows_at_once]
+                scores = np.stack(part["features"].to_numpy()).astype("float64") @ factors.T
+                skipped = np.concatenate(part["skip"].to_numpy())
+                row = np.repeat(np.arange(len(part)), part["skip"].map(len))
+                place = np.minimum(np.searchsorted(ids, skipped), len(ids) - 1)
+                listed = ids[place] == skipped
+                scores[row[listed], place[listed]] = -np.inf
+                top = np.argpartition(-scores, best - 1, axis=1)[:, :best]
+                found = pd.DataFrame(
+                    {
+                        "id": np.repeat(part["id"].to_numpy(), best),
+                        "item_id": ids[top].ravel(),
+                        "score": np.take_along_axis(scores, top, axis=1).ravel(),
+                    }
+                )
+                yield found[np.isfinite(found["score"])]
+
+    return score
+
+
+def best_items(queries: DataFrame, items: DataFrame, k: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """``(id, position, item_id, score)``: for each row of ``queries`` the ``k`` items with the
+    largest product of factors, exactly; ties go to the smaller item id.
+
+    ``queries`` has ``id``, ``features`` and ``skip`` (item ids to leave out), ``items`` has
+    ``id`` and ``features``. The catalogue is taken in blocks of about ``block_items`` items,
+    so what is broadcast stays small at any size; each task multiplies its queries with a
+    block and passes on ``k`` rows per query.
+    """
+    context = queries.sparkSession.sparkContext
+    blocks = items.count() // block_items + 1
+    found = []
+    for number in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).orderBy("id").select("id", "features").collect()
+        if rows:
+            block = (np.array([r.id for r in rows]), np.array([r.features for r in rows], dtype="float64"))
+            score = _score_block(context.broadcast(block), k)
+            found.append(queries.select("id", "features", "skip").mapInPandas(score, "id int, item_id int, score double"))
+    w = Window.partitionBy("id").orderBy(F.desc("score"), F.asc("item_id"))
+    ranked = reduce(DataFrame.unionByName, found).withColumn("position", F.row_number().over(w))
+    return ranked.where(F.col("position") <= k).select("id", "position", "item_id", "score")
+
+
 def recommend_unrated(model: ALSModel, ratings: DataFrame, k: int = 10) -> DataFrame:
     """``(user_id, position, item_id, score)``: each user's ``k`` best items among those
-    they have not rated.
-
-    Users are grouped by how many items they rated, rounded up to a power of two, and
-    each group asks the model for ``k`` plus that many candidates; removing the rated
-    items then leaves at least ``k`` for every user, with no cap on heavy raters.
-    """
-    rated = ratings.select("user_id", "item_id").distinct()
-    tiers = rated.groupBy("user_id").agg(
-        F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("tier")
+    they have not rated."""
+    rated = ratings.groupBy(F.col("user_id").alias("id")).agg(F.collect_set("item_id").alias("skip"))
+    return best_items(model.userFactors.join(rated, "id"), model.itemFactors, k).withColumnRenamed("id", "user_id")
+
+
+def recommendation_hits(train: DataFrame, test: DataFrame, k: int = 10, **als_args) -> DataFrame:
+    """``(user_id, items, hits, hit_rating)``: the ``k`` best items for each user of ``train``
+    that they have no rating for there, best first, and how many of them ``test`` holds a
+    rating for, with its mean."""
+    recommended = recommend_unrated(train_als(train, **als_args), train, k)
+    checked = recommended.join(test.select("user_id", "item_id", "rating"), ["user_id", "item_id"], "left")
+    ranked = F.array_sort(F.collect_list(F.struct("position", "item_id")))
+    per_user = checked.groupBy("user_id").agg(
+        F.transform(ranked, lambda r: r["item_id"]).alias("items"),
+        F.count("rating").alias("hits"),
+        F.avg("rating").alias("hit_rating"),
     )
-    tier_values = sorted(r["tier"] for r in tiers.select("tier").distinct().collect())
-    out = None
-    for tier in tier_values:
-        users = tiers.where(F.col("tier") == tier).select(F.col("user_id"))
-        recs = model.recommendForUserSubset(users, k + (1 << tier))
-        flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-            "user_id", F.col("r.item_id").alias("item_id"), F.col("r.rating").cast("double").alias("score")
-        )
-        out = flat if out is None else out.unionByName(flat)
-    unrated = out.join(rated, ["user_id", "item_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
-    return (
-        unrated.withColumn("position", F.row_number().over(w).cast("int"))
-        .where(F.col("position") <= k)
-        .select("user_id", "position", "item_id", "score")
+    return train.select("user_id").distinct().join(per_user, "user_id", "left").select(
+        "user_id",
+        F.coalesce("items", F.array().cast("array<int>")).alias("items"),
+        F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
+        "hit_rating",
     )
 
 
-def similar_items(model: ALSModel, k: int = 10, min_cosine: float = 0.5, bucket_length: float = 0.5, tables: int = 8) -> DataFrame:
-    """``(item_id, position, similar_item_id, cosine)``: each item's ``k`` nearest items
-    by cosine similarity of their factors, among those above ``min_cosine``.
-
-    Factors are normalised to unit length, where Euclidean distance is a function of
-    cosine, and candidate pairs come from random-projection LSH buckets, so items are
-    only compared within shared buckets.  The result is approximate: a close pair that
-    never shares a bucket is missed.
-    """
-    vec = model.itemFactors.select(F.col("id").alias("item_id"), array_to_vector("features").alias("raw"))
-    unit = Normalizer(inputCol="raw", outputCol="unit", p=2.0).transform(vec)
-    lsh = BucketedRandomProjectionLSH(inputCol="unit", outputCol="hashes", bucketLength=bucket_length, numHashTables=tables, seed=7)
-    fitted = lsh.fit(unit)
-    max_dist = (2.0 - 2.0 * min_cosine) ** 0.5
-    pairs = fitted.approxSimilarityJoin(unit, unit, max_dist, distCol="dist").select(
-        F.col("datasetA.item_id").alias("item_id"),
-        F.col("datasetB.item_id").alias("similar_item_id"),
-        (1.0 - F.pow("dist", 2) / 2.0).alias("cosine"),
-    ).where(F.col("item_id") != F.col("similar_item_id"))
-    w = Window.partitionBy("item_id").orderBy(F.desc("cosine"), F.asc("similar_item_id"))
-    return (
-        pairs.withColumn("position", F.row_number().over(w).cast("int"))
-        .where(F.col("position") <= k)
-        .select("item_id", "position", "similar_item_id", "cosine")
+def similar_items(model: ALSModel, k: int = 10) -> DataFrame:
+    """``(item_id, position, similar_item_id, cosine)``: each item's ``k`` nearest items by
+    cosine similarity of their factors."""
+    norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    unit = model.itemFactors.withColumn("norm", F.greatest(norm, F.lit(1e-12))).select(
+        "id", F.transform("features", lambda x: x / F.col("norm")).alias("features"), F.array("id").alias("skip")
+    )
+    return best_items(unit, unit, k).select(
+        F.col("id").alias("item_id"), "position", F.col("item_id").alias("similar_item_id"), F.col("score").alias("cosine")
     )
-

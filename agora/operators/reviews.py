@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.format import shortest_double_text
 from agora.operators.ordering import sort_counts
+from agora.runtime import materialize
 
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating the same results over the raw tables; the tests compare with it.
@@ -413,8 +414,9 @@ def conflicting_review_ids(raw_reviews: DataFrame) -> DataFrame:
 
 def reviewer_bias(reviews: DataFrame) -> DataFrame:
     """``(user_id, triples, bias)``: mean of stars minus the business average."""
-    triples = distinct_review_triples(reviews)
-    avg = triples.groupBy("business_id").agg(F.avg("stars").alias("avg_stars"))
+    triples = materialize(distinct_review_triples(reviews), "triples")
+    # a written table, unlike an aggregation, lets the join split a hot business
+    avg = materialize(triples.groupBy("business_id").agg(F.avg("stars").alias("avg_stars")), "averages")
     return (
         triples.join(avg, "business_id")
         .groupBy("user_id")

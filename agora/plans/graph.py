@@ -169,7 +169,16 @@ def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.age_distribution(_ages(spark, data_dir))
 
 
-
 def friend_age_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Friend pairs per age difference."""
     return pr.friend_age_gap_distribution(_edges(spark, data_dir), _ages(spark, data_dir))
+
+
+def people_you_may_know(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People each user shares friends with but is not friends with, best first."""
+    return g.people_you_may_know(_shared_edges(spark, data_dir))
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each user's profile."""
+    return pr.profile_history(read_table(spark, data_dir, "profile_lines"))

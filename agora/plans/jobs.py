@@ -22,6 +22,8 @@ from agora.operators import profiles as pr
 from agora.operators import recommend as rc
 from agora.operators import reviews as rv
 from agora.operators import text_index as ti
+from agora.operators.text_search import search_text_files
+from agora.runtime import materialize
 from agora.sources import (
     listed_edges,
     load_businesses,
@@ -39,8 +41,11 @@ from agora.sources.readers import (
     read_reviews,
 )
 from agora.streaming import jobs as streams
+from agora.streaming.review_ingest import ingest_review_files
 from agora.streaming.sources import read_table_stream, read_topic
 
+FILE_FORMATS = ("json", "parquet", "orc", "csv", "text")
+
 
 # ---------------------------------------------------------------------------
 # Inputs
@@ -93,6 +98,25 @@ def run_top_mutual_pairs(spark, args) -> None:
     write_lines(g.top_mutual_pairs(edges), tab_line(pair_key(), F.col("mutual_count").cast("string")), args.output)
 
 
+def run_people_you_may_know(spark, args) -> None:
+    edges = materialize(listed_edges(read_friend_lists(spark, args.input, _is_text(args))), "listed-edges")
+    line = F.concat_ws("\t", "user_id", "candidate_id", "shared_friends")
+    write_lines(g.people_you_may_know(edges), line, args.output)
+
+
+def run_search_text(spark, args) -> None:
+    found = search_text_files(spark, args.input, args.needle)
+    write_lines(found, F.concat_ws("\t", "file", "line_no", "line"), args.output)
+
+
+def run_ingest_reviews(spark, args) -> None:
+    queries = ingest_review_files(
+        spark, args.input, f"{args.output}/reviews", f"{args.output}/quarantine", args.checkpoint, _trigger(args)
+    )
+    for query in queries:
+        query.awaitTermination()
+
+
 def run_mutual_friend_details(spark, args) -> None:
     edges = listed_edges(read_friend_lists(spark, args.adjacency, _is_text(args)))
     profiles = load_profiles(read_profile_lines(spark, args.profiles, _is_text(args)))
@@ -196,6 +220,8 @@ def build_parser() -> argparse.ArgumentParser:
     job("mutual-friends", run_mutual_friends, "input", "output")
     job("mutual-friend-counts", run_mutual_friend_counts, "input", "output")
     job("top-mutual-pairs", run_top_mutual_pairs, "input", "output")
+    job("people-you-may-know", run_people_you_may_know, "input", "output")
+    job("search-text", run_search_text, "input", "needle", "output")
     job("mutual-friend-details", run_mutual_friend_details, "adjacency", "profiles", "output")
     job("max-friend-age", run_max_friend_age, "adjacency", "profiles", "output")
     job("inverted-index", run_inverted_index, "input", "output")
@@ -216,6 +242,7 @@ def build_parser() -> argparse.ArgumentParser:
         "once": {"action": "store_true"},
         "interval": {"type": int, "default": 20},
     }
+    job("ingest-reviews", run_ingest_reviews, "input", "output", **stream_opts)
     job(
         "publish-posts",
         run_publish_posts,
@@ -243,7 +270,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "sink_format", None) in FILE_FORMATS and not args.output:
+        parser.error(f"--output is required with --sink-format {args.sink_format}")
     spark = SparkSession.builder.appName(f"agora-{args.job}").getOrCreate()
     args.run(spark, args)
     return 0

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.operators import recommend as rc
+from agora.runtime import materialize
 from agora.sources import load_ratings as parse_ratings
 from agora.sources import read_table
 
@@ -69,7 +70,7 @@ def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_items_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated items per user from a model trained on all ratings."""
-    current = _current(spark, data_dir)
+    current = materialize(_current(spark, data_dir), "current-ratings")
     return rc.recommend_unrated(rc.train_als(current, rank=RANK), current, k=10)
 
 
@@ -77,3 +78,8 @@ def similar_items_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most similar items to each item by factor cosine."""
     return rc.similar_items(rc.train_als(_current(spark, data_dir), rank=RANK), k=10)
 
+
+def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten recommendations per user from the training part, checked against the held-out one."""
+    split = materialize(split_ratings(spark, data_dir), "split-ratings")
+    return rc.recommendation_hits(split.where("part = 'train'"), split.where("part = 'test'"), k=10, rank=RANK)

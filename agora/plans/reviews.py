@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from agora.operators import review_log as rl
+from agora.operators import reviewer_similarity as rs
 from agora.operators import reviews as rv
 from agora.runtime import scratch_path
 from agora.sources import load_businesses, load_reviews, read_table
@@ -156,3 +158,18 @@ def streaming_business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return read_changelog(spark, f"{out}/log", ["business_id"])
+
+
+def category_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean stars per category and month."""
+    return rl.category_rating_trend(_biz(spark, data_dir), read_table(spark, data_dir, "review_log"))
+
+
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers of each starting month who write again in later months."""
+    return rl.reviewer_retention(read_table(spark, data_dir, "review_log"))
+
+
+def similar_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of reviewers with nearly the same reviewed businesses."""
+    return rs.similar_reviewers(_rev(spark, data_dir))

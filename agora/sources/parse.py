@@ -130,13 +130,15 @@ def rejected_profile_lines(profile_lines: DataFrame) -> DataFrame:
     candidates = profile_candidates(profile_lines)
     valid = candidates.where(F.col("field_count_ok") & F.col("user_id").isNotNull())
     winners = valid.groupBy("user_id").agg(F.max("line_no").alias("winning_line_no"))
-    flagged = candidates.join(winners, "user_id", "left")
-    reason = (
-        F.when(~F.col("field_count_ok"), "field_count")
-        .when(F.col("user_id").isNull(), "bad_id")
-        .when(F.col("line_no") != F.col("winning_line_no"), "superseded")
+    superseded = (
+        valid.join(winners, "user_id")
+        .where(F.col("line_no") != F.col("winning_line_no"))
+        .select("line_no", "line", F.lit("superseded").alias("reason"))
     )
-    return flagged.select("line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    # lines without an id stay out of the join, where they would all meet in one task
+    reason = F.when(~F.col("field_count_ok"), "field_count").when(F.col("user_id").isNull(), "bad_id")
+    malformed = candidates.select("line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return malformed.unionByName(superseded)
 
 
 # ---------------------------------------------------------------------------

@@ -9,6 +9,7 @@ FEED_TABLES = (
     "profile_lines",
     "businesses",
     "reviews",
+    "review_log",
     "posts",
     "lexicon",
     "ratings",

@@ -3,24 +3,18 @@
 Every job takes a streaming DataFrame and a checkpoint folder and returns a started
 ``StreamingQuery``.  Per-post work reuses the column expressions of
 ``agora.operators.posts``, so stream and table results agree.  Stateful steps use
-Spark's state store (deduplication, windowed and running aggregations); the one step
-Spark has no operator for, keeping the earliest copy of a post within a micro-batch,
-uses ``applyInPandasWithState``.
+Spark's state store (deduplication, windowed and running aggregations).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from agora.functions.sentiment import with_sentiment
 from agora.functions.text import hashtags, select_text, strip_non_ascii
-from agora.operators.posts import TRACKED_TERM, mentions_term, topic_tag, tracked_posts
+from agora.operators.posts import TRACKED_TERM, first_arrivals, mentions_term, topic_tag, tracked_posts
 from agora.sources.parse import load_reviews
 from agora.streaming.sources import changelog_writer, topic_writer
 
@@ -94,46 +88,21 @@ def sentiment_documents(
     return _start(writer.options(**options), trigger)
 
 
-def _earliest(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    best = None
-    for rows in batches:
-        candidate = rows.iloc[[int(rows["received_at"].to_numpy().argmin())]]
-        if best is None or candidate["received_at"].iat[0] < best["received_at"].iat[0]:
-            best = candidate
-    return best
-
-
-def _keep_first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    state.update((True,))
-    yield _earliest(batches)
-
-
-def earliest_copies(posts: DataFrame) -> DataFrame:
-    """Each post once, as its earliest-received copy; later copies give nothing.
+def dedup_posts(posts: DataFrame, checkpoint: str, path: str, fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
+    """Append each post once, as its earliest-received copy; later copies add nothing.
 
-    Copies meeting in one micro-batch are resolved by ``received_at``, and the state
-    store remembers emitted ids across batches.
+    Each micro-batch keeps the earliest copy per id and appends those that the output does
+    not hold yet, so no state is kept, and a batch that runs again after a failure adds only
+    what is missing.
     """
-    return posts.groupBy("post_id").applyInPandasWithState(
-        _keep_first_arrival,
-        outputStructType=posts.schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    schema = posts.schema
 
+    def append_new(batch: DataFrame, _: int) -> None:
+        written = batch.sparkSession.read.format(fmt).schema(schema).load(path).select("post_id")
+        first_arrivals(batch).join(written, "post_id", "left_anti").select(*schema.names).write.format(fmt).mode("append").save(path)
 
-def dedup_posts(posts: DataFrame, checkpoint: str, path: str, fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
-    """Append each post once, as its earliest-received copy; later copies emit nothing.
-
-    Copies of a post meeting in one micro-batch are resolved by ``received_at``; the
-    state store remembers emitted ids across batches.
-    """
-    firsts = earliest_copies(posts)
-    writer = firsts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format(fmt).option("path", path)
-    return _start(writer, trigger)
+    posts.sparkSession.createDataFrame([], schema).write.format(fmt).mode("ignore").save(path)
+    return _start(posts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_new), trigger)
 
 
 def sentiment_window_counts(

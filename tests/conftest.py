@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FEEDS = ["friend_lists", "profile_lines", "businesses", "reviews", "posts", "lexicon", "ratings"]
+FEEDS = ["friend_lists", "profile_lines", "businesses", "reviews", "review_log", "posts", "lexicon", "ratings"]
 
 
 @pytest.fixture(scope="session")
