@@ -33,8 +33,10 @@ def search_text_files(spark: SparkSession, path: str, needle: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"), F.min("seq").alias("first_seq"))
         .select("path", "piece", "first_seq", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
     )
+    # Spark gives names as in a URL, though with a plus sign left as it is
+    file_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file")
     return (
         marked.where(F.col("line").isNotNull())
         .join(materialize(pieces, "file-pieces"), ["path", "piece"])
-        .select("file", (F.col("before") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"), "line")
+        .select(file_name, (F.col("before") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"), "line")
     )

@@ -91,6 +91,7 @@ SQL_CASES = {
     "histogram": (lambda e, fl: g.mutual_friend_count_histogram(e), g.MUTUAL_FRIEND_COUNT_HISTOGRAM_SQL),
     "degrees": (lambda e, fl: g.friend_degree_distribution(e), g.FRIEND_DEGREE_DISTRIBUTION_SQL),
     "one_way": (lambda e, fl: g.one_way_friendships(e), g.ONE_WAY_FRIENDSHIPS_SQL),
+    "people_you_may_know": (lambda e, fl: g.people_you_may_know(e), g.PEOPLE_YOU_MAY_KNOW_SQL),
     "dangling": (lambda e, fl: g.dangling_friend_ids(e), g.DANGLING_FRIEND_IDS_SQL),
 }
 

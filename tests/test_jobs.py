@@ -4,9 +4,14 @@ import glob
 import os
 
 import pytest
+from conftest import rows_of
+from pyspark.sql import functions as F
 
+from agora.operators.posts import TRACKED_TERM
 from agora.plans.jobs import main
+from agora.sources import read_table
 from agora.sources.readers import read_ratings
+from agora.streaming.review_ingest import read_reviews_by_month
 
 # Made-up input files for the test, in the raw text formats the jobs accept.
 ADJACENCY = "1\t2,3,4,10\n2\t1,3,4\n3\t1,2\n4\t1,2\n10\t1,2,10\n5\t\n6\t99\ngarbage\n"
@@ -86,3 +91,58 @@ def test_text_rating_reader(spark, scratch):
     path = _file(scratch, "ratings.dat", "1::10::4::1600000000\n2::20\n3::30::x::1\n4::40::5\n")
     rows = sorted((r.user_id, r.item_id, r.rating, r.rated_at.year) for r in read_ratings(spark, path, text=True).collect())
     assert rows == [(1, 10, 4.0, 2020), (4, 40, 5.0, 1970)]
+
+
+def test_people_you_may_know_job(spark, scratch):
+    adj = _file(scratch, "adj.txt", ADJACENCY)
+    main(["people-you-may-know", adj, f"{scratch}/known", "--input-format", "text"])
+    # 3 and 4 both list 1 and 2, as does 10; none of them lists another
+    assert sorted(_lines(f"{scratch}/known")) == ["10\t3\t2", "10\t4\t2", "3\t10\t2", "3\t4\t2", "4\t10\t2", "4\t3\t2"]
+
+
+def test_search_text_job(spark, scratch):
+    os.mkdir(f"{scratch}/texts")
+    _file(f"{scratch}/texts", "profiles.txt", PROFILES)
+    main(["search-text", f"{scratch}/texts", ",Cy,", f"{scratch}/found"])
+    assert [line.split("\t")[:2] for line in sorted(_lines(f"{scratch}/found"))] == [["profiles.txt", "3"], ["profiles.txt", "4"]]
+
+
+def test_ingest_job_takes_up_files_that_arrive_later(spark, sf001, scratch):
+    log = read_table(spark, sf001, "review_log")
+    run = ["ingest-reviews", f"{scratch}/feed", f"{scratch}/out", "--checkpoint", f"{scratch}/checkpoint", "--once"]
+    complete = log.dropna()
+    odd_entries = F.pmod("entry_no", F.lit(2)) == 1
+    for lot in (log.where(odd_entries), log.where(~odd_entries), complete.where(odd_entries)):
+        lot.repartition(3).write.mode("append").parquet(f"{scratch}/feed")
+        main(run)
+        main(run)
+    columns = ["review_id", "user_id", "business_id", "stars", "reviewed_at"]
+    table = read_reviews_by_month(spark, f"{scratch}/out/reviews")
+    assert rows_of(table.select(*columns)) == rows_of(complete.select(*columns).distinct())
+    assert table.where(F.date_format("reviewed_at", "yyyy-MM-01") != F.col("month").cast("string")).count() == 0
+    assert os.path.isdir(f"{scratch}/out/reviews/month=2020-01-01")
+    rejected = spark.read.parquet(f"{scratch}/out/quarantine")
+    assert rows_of(rejected) == rows_of(log.exceptAll(complete))
+
+
+def test_post_stream_jobs(spark, sf001, scratch):
+    publish = ["publish-posts", sf001, TRACKED_TERM, "--sink-format", "parquet", "--checkpoint", f"{scratch}/c1", "--once"]
+    with pytest.raises(SystemExit):
+        main(publish)
+    main([*publish, "--output", f"{scratch}/topic"])
+    label = ["sentiment-documents", f"{scratch}/topic", "tweets", "--source-format", "parquet", "--once"]
+    label += ["--lexicon", f"{sf001}/lexicon.parquet", "--checkpoint", f"{scratch}/c2"]
+    with pytest.raises(SystemExit):
+        main(label)
+    main([*label, "--output", f"{scratch}/documents"])
+    documents = spark.read.json(f"{scratch}/documents")
+    assert documents.count() == spark.read.parquet(f"{scratch}/topic").count() > 0
+    assert {r.sentiment for r in documents.select("sentiment").distinct().collect()} <= {"positive", "negative", "neutral"}
+
+
+def test_rank_search_job(spark, scratch):
+    # Made-up ratings: users like the items of their own parity.
+    rated = "".join(f"{u}::{i}::{5 if (u + i) % 2 else 1}::1600000000\n" for u in range(1, 25) for i in range(1, 20))
+    main(["als-rank-search", _file(scratch, "ratings.dat", rated), f"{scratch}/ranks", "--input-format", "text", "--ranks", "2", "3"])
+    rows = [line.split("\t") for line in _lines(f"{scratch}/ranks")]
+    assert [r[0] for r in rows] == ["2", "3"] and sorted(r[3] for r in rows) == ["false", "true"]

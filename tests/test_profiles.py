@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from conftest import assert_matches_sql
+from conftest import assert_matches_sql, rows_of
 
 from agora.functions.dates import completed_years, parse_mdy_date
 from agora.operators import profiles as pr
@@ -124,3 +124,17 @@ def test_age_distribution_accounts_for_every_profile(spark, sf001, odd):
         profiles = load_profiles(read_table(spark, data_dir, "profile_lines"))
         total = pr.age_distribution(pr.profile_ages(profiles)).agg(F.sum("users")).first()[0]
         assert total == profiles.count()
+
+
+def test_history_opens_a_version_per_change(spark):
+    # Made-up lines of one user: a repeat, a changed city, and a return to the old one.
+    tail = ",CA,1,US,ann,1/2/1990"
+    lines = [(3, "7,Ann,Lee,s,Rome" + tail), (5, " 7,Ann,Lee,s,Rome" + tail), (8, "7,Ann,Lee,s,Oslo" + tail), (9, "7,Ann,Lee,s,Rome" + tail), (10, "7,short")]
+    history = pr.profile_history(spark.createDataFrame(lines, "line_no bigint, line string"))
+    assert rows_of(history.select("version", "from_line", "to_line", "city")) == [(1, 3, 8, "Rome"), (2, 8, 9, "Oslo"), (3, 9, None, "Rome")]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_history_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(pr.profile_history(read_table(spark, data_dir, "profile_lines")), pr.PROFILE_HISTORY_SQL, data_dir)

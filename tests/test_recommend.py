@@ -157,3 +157,24 @@ def test_factor_rows_cover_training_ids(planted):
     assert {r.id for r in factors if r.kind == "user"} == users
     assert {r.id for r in factors if r.kind == "item"} == items
     assert all(len(r.features) == 10 and all(math.isfinite(x) for x in r.features) for r in factors)
+
+
+def test_blocks_of_the_catalogue_change_nothing(planted):
+    df, _, _ = planted
+    model = rc.train_als(df, rank=4, max_iter=5)
+    queries = model.userFactors.withColumn("skip", F.array(F.lit(1), F.lit(999999)))
+    whole = rc.best_items(queries, model.itemFactors, 5)
+    assert rows_of(rc.best_items(queries, model.itemFactors, 5, block_items=7)) == rows_of(whole)
+    assert whole.where("item_id = 1").count() == 0
+
+
+def test_recommendation_hits_follow_from_the_items(planted):
+    _, train, test = planted
+    held_out = {(r.user_id, r.item_id): r.rating for r in test.collect()}
+    trained = {(r.user_id, r.item_id) for r in train.collect()}
+    rows = rc.recommendation_hits(train, test, k=10, rank=4, max_iter=5).collect()
+    assert sorted(r.user_id for r in rows) == sorted({u for u, _ in trained})
+    for r in rows:
+        found = [held_out[r.user_id, i] for i in r["items"] if (r.user_id, i) in held_out]
+        assert r.hits == len(found) and not any((r.user_id, i) in trained for i in r["items"])
+        assert r.hit_rating == (pytest.approx(sum(found) / len(found)) if found else None)

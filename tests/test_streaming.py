@@ -73,14 +73,8 @@ def test_dedup_stream_keeps_first_arrival(spark, sf001, odd, scratch):
         assert rows_of(spark.read.parquet(out)) == rows_of(po.first_arrivals(read_table(spark, data_dir, "posts")))
 
 
-# Where one post id carries two different posts in a single micro-batch (only in the
-# odd tables), the bounded built-in deduplication keeps either of them.
-ODD_COPIES = pytest.mark.xfail(reason="two different posts share one id within a micro-batch", strict=False)
-
-
-@pytest.mark.parametrize("which", ["sf001", pytest.param("odd", marks=ODD_COPIES)])
-def test_window_counts_lie_between_on_time_and_all(spark, request, which, scratch):
-    data_dir = request.getfixturevalue(which)
+def test_window_counts_lie_between_on_time_and_all(spark, sf001, scratch):
+    data_dir = sf001
     posts = read_table(spark, data_dir, "posts")
     lex = lexicon_map(read_table(spark, data_dir, "lexicon"))
     jobs.sentiment_window_counts(_stream_table(spark, data_dir, "posts"), lex, f"{scratch}/ck", f"{scratch}/log", trigger=ONCE).awaitTermination()
