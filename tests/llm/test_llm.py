@@ -127,6 +127,16 @@ def test_benchmark_leaks_equal_brute_force(spark):
     assert sorted_rows(decontaminate.benchmark_leaks(spark, DATA)) == sorted(expected, key=str)
 
 
+def test_short_benchmark_items_are_found_in_long_documents(spark):
+    rng = random.Random(5)
+    made = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    items = [made(5 + k % 16) for k in range(320)]
+    texts = [[*made(rng.randint(0, 900)), *item, *made(900)] for item in items]
+    docs, bench = (spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(rows)], DOCS) for rows in (texts, items))
+    found, leaks = decontaminate.with_benchmark_leaks(docs, bench.withColumnRenamed("doc_id", "item_id"))
+    assert sorted((r.doc_id, [i.item_id for i in r[leaks]]) for r in found.collect()) == [(k, [k]) for k in range(320)]
+
+
 def linked(rows, width, percent):
     """Smallest id reachable over links, by comparing all pairs."""
     sets = {key: shingles(text, width) for key, text in rows}
