@@ -169,8 +169,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Texts are sets of shingles of ``width`` words, without regard to ASCII case; a shorter
     text is one shingle.  Two link when their overlap is at least ``percent`` of their
     union.  ``component_id`` is the smallest ``doc_id`` reachable over links.  Texts without
-    words, and rows without ``doc_id``, link with nothing and keep their own id.
+    words, and rows without ``doc_id``, link with nothing and keep their own id.  Where ids
+    repeat with other texts, separate groups can have the same ``component_id``.
     """
+    return _keyed_groups(docs, width, percent).drop("group")
+
+
+def _keyed_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """`near_duplicate_groups` with ``group``, a key that no two groups share even where ids
+    repeat; null for texts without words and rows without ``doc_id``."""
     sets = materialize(_shingle_sets(docs, width, percent), "shingle-sets")
     named = sets.where("doc_id is not null and node is not null")
     dealt = named.select("node", F.explode("signatures").alias("signature"))
@@ -201,10 +208,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     grouped = firsts.join(groups.withColumnRenamed("user_id", "node"), "node", "left")
     grouped = materialize(grouped.select("node", "first", F.coalesce("component_id", "node").alias("group")), "groups")
     least = materialize(grouped.groupBy("group").agg(F.min("first").alias("component_id")), "least")
-    labels = materialize(grouped.join(least, "group").select("node", "component_id"), "labels")
+    labels = materialize(grouped.join(least, "group").select("node", "component_id", "group"), "labels")
     kept = sets.select("doc_id", "n_shingles", "text_key", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node"))
     return kept.join(labels, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key"
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key", "group"
     )
 
 
@@ -213,9 +220,9 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -
     smallest ``doc_id`` stays.
 
     Rows without ``doc_id`` all stay.  Of texts without words one per ``doc_id`` stays."""
-    groups = near_duplicate_groups(docs, width, percent).where("doc_id is not null")
+    groups = _keyed_groups(docs, width, percent).where("doc_id is not null")
     first = F.min(F.struct("doc_id", "text_key")).alias("first")
-    firsts = groups.groupBy("component_id", F.col("n_shingles") > 0).agg(first).select("first.*")
+    firsts = groups.groupBy("group", F.when(F.col("group").isNull(), F.col("doc_id"))).agg(first).select("first.*")
     key = fresh_name(docs, "text_key")
     firsts = firsts.withColumnRenamed("text_key", key)
     keyed = docs.withColumn(key, F.xxhash64("text"))

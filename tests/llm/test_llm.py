@@ -168,6 +168,13 @@ def test_one_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.text_key) for r in kept.collect()) == [(0, 5), (3, 2), (9, 4)]
 
 
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    first, second = (" ".join(f"{c}{k}" for k in range(40)) for c in "ab")
+    rows = [(5, first), (5, second), (6, f"{first} more"), (7, f"{second} more"), (8, "")]
+    kept = jaccard_join.keep_one_of_each_group(spark.createDataFrame(rows, DOCS))
+    assert sorted_rows(kept) == sorted([(5, first), (5, second), (8, "")], key=str)
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rng = random.Random(4)
     rows = [(k, "".join(rng.choices("ab", k=rng.choice([0, 49, 50, 51, 200]))) * rng.choice([1, 3])) for k in range(40)]
