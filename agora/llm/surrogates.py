@@ -6,6 +6,10 @@ a name of the same gender and script.  A secret key decides which.  One entity h
 surrogate wherever it stands and however it is punctuated, and two entities never share
 one: all surrogates of a table are compared, and those that collide, or that equal a real
 entity, are drawn again.
+
+A name is found by its title.  The same text's other mentions of the full name or of the
+family name alone are replaced too.  A family name has one surrogate, with or without a
+given name.
 """
 
 from __future__ import annotations
@@ -77,6 +81,31 @@ def entity_pattern() -> str:
     return rf"(?:(?=[0-9+(])|(?<![A-Za-z0-9]))(?:{'|'.join(parts)})"
 
 
+def _title_pattern() -> str:
+    return f"^(?:{KINDS['man'].pattern}|{KINDS['woman'].pattern})$"
+
+
+def _names(found: Column) -> Column:
+    """The full and family names of the titled names among a text's entities, each with the
+    titled name that it stands for."""
+    titled = F.array_distinct(F.filter(found, lambda e: e.rlike(_title_pattern())))
+
+    def mentions(entity: Column) -> Column:
+        title, name = F.regexp_extract(entity, r"^\S+ ", 0), F.regexp_replace(entity, r"^\S+ ", "")
+        family = F.substring_index(name, " ", -1)
+        return F.array(*(F.struct(n.alias("name"), F.concat(title, n).alias("titled")) for n in (name, family)))
+
+    return F.flatten(F.transform(titled, mentions))
+
+
+def _pattern_with(names: Column) -> Column:
+    """The pattern of all entities and, as whole words, of the given names."""
+    # of names that begin alike, the longest comes first
+    known = F.array_join(F.sort_array(F.array_distinct(names["name"]), asc=False), "|")
+    own = F.concat(F.lit(rf"{entity_pattern()}|(?<![\p{{L}}\p{{N}}])(?:"), known, F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(F.size(names) > 0, own).otherwise(entity_pattern())
+
+
 def _by_kind(kind: Column, values: dict[str, Column], default: Column) -> Column:
     out = default
     for name, value in values.items():
@@ -93,9 +122,18 @@ def _may_hold_entity(text: Column) -> Column:
     return out | text.contains(":") & text.rlike(r"(?i)\b(?:password|passwd|secret|token|api_?key)\s{0,2}:")
 
 
+def _core(kind: Column, body: Column, scope: Column) -> Column:
+    """What an entity is, without case and punctuation."""
+    separators = F.when(kind.isin("ip", "email"), r"\s").otherwise(r"[\s.()-]")
+    return F.concat_ws(":", kind, F.lower(F.regexp_replace(body, separators, F.lit(""))), F.lower(scope))
+
+
 def _described(entities: DataFrame) -> DataFrame:
     """Split ``entity`` into ``head``, ``body`` and ``tail``, of which only the body is
-    replaced, with its ``kind`` and its ``core``, which leaves out case and punctuation."""
+    replaced, with its ``kind`` and its ``core``.
+
+    A name has a row for its given names, if any, and one for its family name, in the order
+    of ``part``.  Given names are told apart within a family name, their ``scope``."""
     entity, kind = F.col("entity"), F.lit(None).cast("string")
     for name, k in reversed(KINDS.items()):
         kind = F.when(entity.rlike(f"^(?:{k.pattern})$"), name).otherwise(kind)
@@ -105,13 +143,22 @@ def _described(entities: DataFrame) -> DataFrame:
     ends = named.withColumn("head", end("head")).withColumn("tail", end("tail"))
     size = F.length("entity") - F.length("head") - F.length("tail")
     body = ends.withColumn("body", F.substring("entity", F.length("head") + 1, size))
-    separators = F.when(F.col("kind") == "ip", r"\s").when(F.col("kind") == "email", r"\s").otherwise(r"[\s.()-]")
-    core = F.lower(F.regexp_replace("body", separators, F.lit("")))
-    return body.withColumn("core", F.concat_ws(":", "kind", core, F.lower("tail")))
+    family = F.substring_index("body", " ", -1)
+    given = F.regexp_extract("body", "^(.*) ", 1)
+    part = lambda kind, head, body, scope: F.struct(kind.alias("kind"), head.alias("head"), body.alias("body"), scope.alias("scope"))
+    kind, head, none = F.col("kind"), F.col("head"), F.lit("")
+    is_name = kind.isin("man", "woman")
+    parts = (
+        F.when(is_name & (given != ""), F.array(part(kind, head, given, family), part(F.lit("family"), none, family, none)))
+        .when(is_name, F.array(part(F.lit("family"), head, family, none)))
+        .otherwise(F.array(part(kind, head, F.col("body"), F.col("tail"))))
+    )
+    split = body.select("entity", "tail", F.posexplode(parts).alias("part", "p")).select("entity", "tail", "part", "p.*")
+    return split.withColumn("core", _core(F.col("kind"), F.col("body"), F.col("scope")))
 
 
 def _surrogate(key: str) -> Column:
-    """The surrogate of a described entity in its draw number ``draw``."""
+    """The new body of a described entity in its draw number ``draw``."""
     number = lambda place, below: F.pmod(F.xxhash64(F.lit(key), "core", "draw", place), F.lit(below)).cast("int")
     pick = lambda values, place: F.element_at(F.array(*map(F.lit, values)), number(place, len(values)) + 1)
     body = F.col("body")
@@ -135,17 +182,18 @@ def _surrogate(key: str) -> Column:
     weighed = F.transform(digits, lambda d, i: F.when(i % 2 == 0, d.try_cast("int") * 2 - F.when(d.try_cast("int") > 4, 9).otherwise(0)).otherwise(d.try_cast("int")))
     check = F.pmod(-F.aggregate(weighed, F.lit(0), lambda a, b: a + b), F.lit(10))
 
-    def name(kind: str) -> Column:
-        def of(script: str) -> Column:
-            parts = F.transform(F.sequence(F.lit(1), 3 + F.col("draw")), lambda i: pick(SYLLABLES[script], i))
-            family = F.initcap(F.array_join(parts, ""))
-            given = pick(GIVEN_NAMES[kind, script], F.lit(0))
-            return F.when(body.contains(" "), F.concat_ws(" ", given, family)).otherwise(family)
-
+    def by_script(of) -> Column:
         return F.when(body.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
 
-    new = {"ip": address, "card": F.concat(front, check.cast("string")), "man": name("man"), "woman": name("woman")}
-    return F.concat("head", _by_kind(F.col("kind"), new, shaped), "tail")
+    def syllables(script: str, count: Column) -> Column:
+        places = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
+        return F.array_join(F.transform(places, lambda i: pick(SYLLABLES[script], i)), "")
+
+    # given names that collide grow by a syllable with each draw
+    given = lambda kind: by_script(lambda script: F.concat(pick(GIVEN_NAMES[kind, script], F.lit(0)), syllables(script, F.col("draw"))))
+    family = by_script(lambda script: F.initcap(syllables(script, 3 + F.col("draw"))))
+    new = {"ip": address, "card": F.concat(front, check.cast("string")), "man": given("man"), "woman": given("woman"), "family": family}
+    return _by_kind(F.col("kind"), new, shaped)
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -157,16 +205,16 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     drawn = materialize(_described(entities.distinct()).withColumn("draw", F.lit(0)), "entities")
     real = drawn.select("core").distinct()
     while True:
-        made = materialize(drawn.withColumn("surrogate", _surrogate(key)), "surrogates")
-        again = _described(made.select("core", F.col("surrogate").alias("entity")).withColumnRenamed("core", "from"))
-        cores = again.select("from", F.col("core")).distinct()
+        made = materialize(drawn.withColumn("new", _surrogate(key)), "surrogates")
+        cores = made.select(F.col("core").alias("from"), _core(F.col("kind"), F.col("new"), F.col("scope")).alias("core")).distinct()
         shared = cores.groupBy("core").agg(F.min("from").alias("first"), F.max("from").alias("last")).where("first < last")
         losers = cores.join(shared, "core").where(F.col("from") != F.col("first")).select("from")
         losers = materialize(losers.union(cores.join(real, "core", "left_semi").select("from")).distinct(), "losers")
         if losers.isEmpty():
-            return made.select("entity", "surrogate")
+            parts = F.array_sort(F.collect_list(F.struct("part", F.concat("head", "new", "tail").alias("text"))))
+            return made.groupBy("entity").agg(F.array_join(parts["text"], " ").alias("surrogate"))
         lost = losers.select(F.col("from").alias("core"), F.lit(1).alias("lost"))
-        drawn = made.drop("surrogate").join(lost, "core", "left")
+        drawn = made.drop("new").join(lost, "core", "left")
         drawn = drawn.withColumn("draw", F.col("draw") + F.coalesce("lost", F.lit(0))).drop("lost")
 
 
@@ -177,17 +225,25 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> tupl
     All rows and other columns stay, and texts without an entity are unchanged, null ones
     too.  Only rows with entities are shuffled.
     """
-    found, row, made = (fresh_name(docs, n) for n in ("entities", "row_key", "replacements"))
+    found, row, made, names = (fresh_name(docs, n) for n in ("entities", "row_key", "replacements", "names"))
     pattern = entity_pattern()
     has_entity = F.coalesce(_may_hold_entity(F.col(text)) & F.col(text).rlike(pattern), F.lit(False))
     clean = docs.where(~has_entity)
     dirty = docs.where(has_entity).withColumn(found, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).withColumn(row, F.xxhash64(text))
+    dirty = dirty.withColumn(names, _names(F.col(found)))
+    mentions = F.regexp_extract_all(text, _pattern_with(F.col(names)), F.lit(0))
+    dirty = dirty.withColumn(found, F.when(F.size(names) > 0, mentions).otherwise(F.col(found)))
     dirty = materialize(dirty, "texts-with-entities")
-    held = dirty.select(F.col(row).alias("row"), F.explode(F.array_distinct(found)).alias("entity")).distinct()
+    held = dirty.select(F.col(row).alias("row"), F.col(names).alias("names"), F.explode(F.array_distinct(found)).alias("mention"))
+    titled = F.get(F.filter("names", lambda n: n["name"] == F.col("mention")), F.lit(0))["titled"]
+    held = held.select("row", "mention", F.coalesce(titled, "mention").alias("entity")).distinct()
     table = surrogates(held.select("entity"), key)
-    maps = held.join(table, "entity").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias(made))
+    # a mention without its title gets the surrogate without it
+    title = F.length("entity") - F.length("mention")
+    new = F.substring("surrogate", title + 1, F.length("surrogate"))
+    maps = held.join(table, "entity").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("mention", new))).alias(made))
     joined = dirty.join(maps.withColumnRenamed("row", row), row)
-    gaps = F.split(text, pattern, -1)
+    gaps = F.when(F.size(names) > 0, F.split(text, _pattern_with(F.col(names)), -1)).otherwise(F.split(text, pattern, -1))
     new = F.transform(F.col(found), lambda e: F.element_at(F.col(made), e))
     pieces = F.zip_with(gaps, new, lambda gap, entity: F.concat(gap, F.coalesce(entity, F.lit(""))))
     replaced = joined.withColumn(text, F.array_join(pieces, ""))

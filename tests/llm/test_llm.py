@@ -232,3 +232,21 @@ def test_surrogates_keep_form_and_identity(spark):
     digits = [int(d) for d in new[2][0][5:]]
     assert len(digits) == 16 and (sum(digits[1::2]) + sum(2 * d - 9 * (d > 4) for d in digits[::2])) % 10 == 0
     assert "Müller" not in new[3][0] and "Smith" not in new[3][0] and "0641917ea4e9feb9" not in new[4][0]
+
+
+def test_surrogates_of_names_hold_in_the_whole_text(spark):
+    # made-up names
+    texts = [
+        "Mr. John Smith came. John Smith sat; Smith's hat, Smithson. Mr. Smith left.", "Mrs. Smith and Mr. James Smith", "John Smith",
+        "Smith wrote to господин Иван Петров. Петров read.",
+    ]
+    replaced, count = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS), "key")
+    new = {r.doc_id: (r.text, r[count]) for r in replaced.collect()}
+    assert [new[k][1] for k in range(4)] == [4, 2, 0, 2]
+    given, family = re.match(r"Mr\. (\w+) (\w+) came", new[0][0]).groups()
+    assert "Smith" != family and new[0][0] == f"Mr. {given} {family} came. {given} {family} sat; {family}'s hat, Smithson. Mr. {family} left."
+    other = re.fullmatch(rf"Mrs\. {family} and Mr\. (\w+) {family}", new[1][0])
+    assert other and other[1] != given
+    assert new[2][0] == "John Smith"
+    russian = re.fullmatch(r"Smith wrote to господин (\w+) (\w+)\. (\w+) read\.", new[3][0])
+    assert russian and russian[2] == russian[3] != "Петров"
