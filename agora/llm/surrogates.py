@@ -7,6 +7,8 @@ surrogate wherever it stands and however it is punctuated, and two entities neve
 one: all surrogates of a table are compared, and those that collide, or that equal a real
 entity, are drawn again.
 
+A number counts as a card's only if its check digit is right.
+
 A name is found by its title.  The same text's other mentions of the full name or of the
 family name alone are replaced too.  A family name has one surrogate, with or without a
 given name.
@@ -25,6 +27,9 @@ from agora.sources import read_table
 
 _LATIN_NAME = r"\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2}"
 
+#: A pattern that fits nowhere.
+_NOTHING = "(?!)"
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -38,7 +43,12 @@ class Kind:
 KINDS = {
     "email": Kind(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", tail=r"\.[A-Za-z]+$"),
     "ip": Kind(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"),
-    "card": Kind(r"(?<!\d)[3-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)", head=r"^\d"),
+    # 19 digits only in one piece: three digits after a spaced number are often its security code
+    "card": Kind(
+        r"(?<!\d)(?=\d{4}([ -]?))(?:3[47]\d\d\1(?:\d{6}\1\d{5}|\d{4}\1\d{4}\1\d{3})|3(?:0[0-5]|[689]\d)\d\1\d{6}\1\d{4}"
+        r"|(?:[3-6]\d{3}|2(?:22[1-9]|2[3-9]\d|[3-6]\d\d|7[01]\d|720))\1\d{4}\1\d{4}\1\d{4}|4\d{12}|[4-6]\d{18})(?!\d)",
+        head=r"^(?:2\d{3}|3\d\d|\d)",
+    ),
     "phone": Kind(
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
         head=r"^\+\d{1,3}(?=\D)[ .-]?",
@@ -71,16 +81,33 @@ def _numbered(pattern: str, groups: int) -> str:
     return pattern.replace(r"\1", rf"\{groups + 1}")
 
 
-def entity_pattern() -> str:
-    """One pattern for all kinds; where several fit, the first of `KINDS` counts."""
+def entity_pattern(card: str = KINDS["card"].pattern) -> str:
+    """One pattern for all kinds; where several fit, the first of `KINDS` counts.
+
+    ``card`` is what to take for a card number: by default all that look like one."""
     parts, groups = [], 0
-    for kind in KINDS.values():
-        parts.append(_numbered(kind.pattern, groups))
-        groups += r"\1" in kind.pattern
+    for name, kind in KINDS.items():
+        pattern = card if name == "card" else kind.pattern
+        parts.append(_numbered(pattern, groups))
+        groups += r"\1" in pattern
     # letters inside a word begin nothing, which most places of a text fail at once
     return rf"(?:(?=[0-9+(])|(?<![A-Za-z0-9]))(?:{'|'.join(parts)})"
 
 
+def _check_digit(front: Column) -> Column:
+    """The last digit of a card number, given all before it: it makes the sum of all, every
+    other one doubled, a multiple of 10."""
+    digits = F.regexp_extract_all(F.reverse(front), F.lit(r"\d"), F.lit(0))
+    weighed = F.transform(digits, lambda d, i: F.when(i % 2 == 0, d.try_cast("int") * 2 - F.when(d.try_cast("int") > 4, 9).otherwise(0)).otherwise(d.try_cast("int")))
+    return F.pmod(-F.aggregate(weighed, F.lit(0), lambda a, b: a + b), F.lit(10)).cast("string")
+
+
+def _cards(text: Column) -> Column:
+    """The card numbers of a text, also those that begin inside what only looks like one."""
+    alike = F.regexp_extract_all(text, F.lit(f"(?=({_numbered(KINDS['card'].pattern, 1)}))"), F.lit(1))
+    return F.filter(F.array_distinct(alike), lambda c: _check_digit(F.substring(c, F.lit(1), F.length(c) - 1)) == F.right(c, F.lit(1)))
+
+
 def _title_pattern() -> str:
     return f"^(?:{KINDS['man'].pattern}|{KINDS['woman'].pattern})$"
 
@@ -98,12 +125,14 @@ def _names(found: Column) -> Column:
     return F.flatten(F.transform(titled, mentions))
 
 
-def _pattern_with(names: Column) -> Column:
-    """The pattern of all entities and, as whole words, of the given names."""
+def _pattern_with(cards: Column, names: Column) -> Column:
+    """The pattern of all entities, with these card numbers and names as whole words."""
+    before, after = entity_pattern("CARDS").split("CARDS")
     # of names that begin alike, the longest comes first
     known = F.array_join(F.sort_array(F.array_distinct(names["name"]), asc=False), "|")
-    own = F.concat(F.lit(rf"{entity_pattern()}|(?<![\p{{L}}\p{{N}}])(?:"), known, F.lit(r")(?![\p{L}\p{N}])"))
-    return F.when(F.size(names) > 0, own).otherwise(entity_pattern())
+    numbers = F.when(F.size(cards) > 0, F.concat(F.lit(r"(?<!\d)(?:"), F.array_join(cards, "|"), F.lit(r")(?!\d)"))).otherwise(_NOTHING)
+    words = F.when(F.size(names) > 0, F.concat(F.lit(r"|(?<![\p{L}\p{N}])(?:"), known, F.lit(r")(?![\p{L}\p{N}])"))).otherwise("")
+    return F.concat(F.lit(before), numbers, F.lit(after), words)
 
 
 def _by_kind(kind: Column, values: dict[str, Column], default: Column) -> Column:
@@ -176,11 +205,8 @@ def _surrogate(key: str) -> Column:
     shaped = F.array_join(F.transform(F.split(body, "(?!^)"), drawn), "")
     address = F.array_join(F.transform(F.split(body, r"\."), lambda _, i: (number(i, 254) + 1).cast("string")), ".")
 
-    # the last digit of a card makes the sum of all, every other one doubled, a multiple of 10
     front = F.substring(shaped, F.lit(1), F.length(shaped) - 1)
-    digits = F.regexp_extract_all(F.reverse(F.concat("head", front)), F.lit(r"\d"), F.lit(0))
-    weighed = F.transform(digits, lambda d, i: F.when(i % 2 == 0, d.try_cast("int") * 2 - F.when(d.try_cast("int") > 4, 9).otherwise(0)).otherwise(d.try_cast("int")))
-    check = F.pmod(-F.aggregate(weighed, F.lit(0), lambda a, b: a + b), F.lit(10))
+    card = F.concat(front, _check_digit(F.concat("head", front)))
 
     def by_script(of) -> Column:
         return F.when(body.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
@@ -192,7 +218,7 @@ def _surrogate(key: str) -> Column:
     # given names that collide grow by a syllable with each draw
     given = lambda kind: by_script(lambda script: F.concat(pick(GIVEN_NAMES[kind, script], F.lit(0)), syllables(script, F.col("draw"))))
     family = by_script(lambda script: F.initcap(syllables(script, 3 + F.col("draw"))))
-    new = {"ip": address, "card": F.concat(front, check.cast("string")), "man": given("man"), "woman": given("woman"), "family": family}
+    new = {"ip": address, "card": card, "man": given("man"), "woman": given("woman"), "family": family}
     return _by_kind(F.col("kind"), new, shaped)
 
 
@@ -223,16 +249,17 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> tupl
     entities of each row.
 
     All rows and other columns stay, and texts without an entity are unchanged, null ones
-    too.  Only rows with entities are shuffled.
+    too.  Only rows with what looks like an entity are shuffled.
     """
-    found, row, made, names = (fresh_name(docs, n) for n in ("entities", "row_key", "replacements", "names"))
-    pattern = entity_pattern()
-    has_entity = F.coalesce(_may_hold_entity(F.col(text)) & F.col(text).rlike(pattern), F.lit(False))
+    found, row, made, names, cards = (fresh_name(docs, n) for n in ("entities", "row_key", "replacements", "names", "cards"))
+    pattern = entity_pattern(_NOTHING)
+    has_entity = F.coalesce(_may_hold_entity(F.col(text)) & F.col(text).rlike(entity_pattern()), F.lit(False))
     clean = docs.where(~has_entity)
     dirty = docs.where(has_entity).withColumn(found, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).withColumn(row, F.xxhash64(text))
-    dirty = dirty.withColumn(names, _names(F.col(found)))
-    mentions = F.regexp_extract_all(text, _pattern_with(F.col(names)), F.lit(0))
-    dirty = dirty.withColumn(found, F.when(F.size(names) > 0, mentions).otherwise(F.col(found)))
+    dirty = dirty.withColumn(names, _names(F.col(found))).withColumn(cards, _cards(F.col(text)))
+    # texts with names or cards have a pattern of their own
+    special, own = F.size(names) + F.size(cards) > 0, _pattern_with(F.col(cards), F.col(names))
+    dirty = dirty.withColumn(found, F.when(special, F.regexp_extract_all(text, own, F.lit(0))).otherwise(F.col(found)))
     dirty = materialize(dirty, "texts-with-entities")
     held = dirty.select(F.col(row).alias("row"), F.col(names).alias("names"), F.explode(F.array_distinct(found)).alias("mention"))
     titled = F.get(F.filter("names", lambda n: n["name"] == F.col("mention")), F.lit(0))["titled"]
@@ -242,8 +269,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> tupl
     title = F.length("entity") - F.length("mention")
     new = F.substring("surrogate", title + 1, F.length("surrogate"))
     maps = held.join(table, "entity").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("mention", new))).alias(made))
-    joined = dirty.join(maps.withColumnRenamed("row", row), row)
-    gaps = F.when(F.size(names) > 0, F.split(text, _pattern_with(F.col(names)), -1)).otherwise(F.split(text, pattern, -1))
+    joined = dirty.join(maps.withColumnRenamed("row", row), row, "left")
+    gaps = F.when(special, F.split(text, own, -1)).otherwise(F.split(text, pattern, -1))
     new = F.transform(F.col(found), lambda e: F.element_at(F.col(made), e))
     pieces = F.zip_with(gaps, new, lambda gap, entity: F.concat(gap, F.coalesce(entity, F.lit(""))))
     replaced = joined.withColumn(text, F.array_join(pieces, ""))

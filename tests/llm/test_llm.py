@@ -250,3 +250,23 @@ def test_surrogates_of_names_hold_in_the_whole_text(spark):
     assert new[2][0] == "John Smith"
     russian = re.fullmatch(r"Smith wrote to господин (\w+) (\w+)\. (\w+) read\.", new[3][0])
     assert russian and russian[2] == russian[3] != "Петров"
+
+
+def test_card_numbers_are_told_by_their_check_digit(spark):
+    # well-known test numbers, and made-up ones with a wrong check digit
+    cards = [
+        "378282246310005", "3782 822463 10005", "2223003122003222", "2223-0031-2200-3222", "30569309025904", "4222222222222",
+        "6011 1111 1111 1117", "4111 1111 1111 1111",
+    ]
+    others = ["4111111111111112", "5555 5555 5555 4445", "378282246310006", "2223003122003223"]
+    texts = [*(f"No. {c}." for c in cards + others), "Order 5000 4111 1111 1111 1111, 4111111111111112"]
+    replaced, count = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS), "key")
+    new = {r.doc_id: (r.text, r[count]) for r in replaced.collect()}
+    assert [new[k][1] for k in range(len(texts))] == [1] * len(cards) + [0] * len(others) + [1]
+    assert [new[k][0] for k in range(len(cards), len(texts) - 1)] == texts[len(cards) : -1]
+    for k, text in enumerate(texts[: len(cards)]):
+        digits = [int(d) for d in reversed(re.sub(r"\D", "", new[k][0]))]
+        assert new[k][0] != text and re.sub(r"\d", "0", new[k][0]) == re.sub(r"\d", "0", text)
+        assert (sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
+    assert re.fullmatch(r"Order 5000 4(?!111 1111 1111 1111)[\d ]{18}, 4111111111111112", new[len(texts) - 1][0])
+    assert new[0][0] == new[1][0].replace(" ", "").replace("No.", "No. ")
