@@ -26,12 +26,12 @@ LATENESS_SECONDS = 3600
 # DuckDB SQL stating the same results over the raw tables; the tests compare with it.
 
 SELECTED_POSTS_CTE = """
+arrived AS (SELECT DISTINCT ON (post_id) * FROM posts ORDER BY post_id, received_at),
 selected AS (
-  SELECT DISTINCT ON (post_id) post_id, coalesce(full_text, text) AS text
-  FROM posts
+  SELECT post_id, coalesce(full_text, text) AS text
+  FROM arrived
   WHERE NOT is_retweet
     AND list_contains(list_transform(regexp_split_to_array(coalesce(full_text, text), '\\s+'), lambda w: lower(w)), '#corona')
-  ORDER BY post_id, received_at
 ),
 cleaned AS (SELECT post_id, regexp_replace(text, '[^\\x00-\\x7F]', '', 'g') AS message FROM selected)
 """
@@ -133,8 +133,9 @@ def mentions_term(text: Column, term: str) -> Column:
 
 
 def tracked_posts(posts: DataFrame, term: str = TRACKED_TERM) -> DataFrame:
-    """``(post_id, text)`` per delivered copy of an original post on ``term``; ``text`` is
-    the extended text when present.  Row-local, so it runs unchanged on a stream."""
+    """``(post_id, text)`` of the original posts on ``term``; ``text`` is the extended text
+    when present.  ``posts`` must hold each post once.  Row-local, so it runs unchanged on
+    a stream."""
     text = select_text()
     return posts.where(~F.col("is_retweet") & mentions_term(text, term)).select(
         "post_id", text.alias("text")
@@ -142,11 +143,15 @@ def tracked_posts(posts: DataFrame, term: str = TRACKED_TERM) -> DataFrame:
 
 
 def select_posts(posts: DataFrame, term: str = TRACKED_TERM) -> DataFrame:
-    """``(post_id, text)``: one row per original post carrying ``term``; redelivered
-    copies count once, and if copies differ the earliest received one is kept."""
+    """``(post_id, text)``: one row per original post carrying ``term``.
+
+    Only a post's first arrival decides: a copy that comes later changes nothing, whether
+    it carries the term or not.  Texts that are not selected stay out of the shuffle.
+    """
     text = select_text()
-    kept = posts.where(~F.col("is_retweet") & mentions_term(text, term))
-    return kept.groupBy("post_id").agg(F.min_by(text, F.col("received_at")).alias("text"))
+    selected = F.when(~F.col("is_retweet") & mentions_term(text, term), text)
+    firsts = posts.groupBy("post_id").agg(F.min_by(selected, F.col("received_at")).alias("text"))
+    return firsts.where(F.col("text").isNotNull())
 
 
 def clean_messages(selected: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import sys
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from agora.functions.format import bracket_list
 from agora.functions.sentiment import lexicon_map
@@ -113,8 +114,7 @@ def run_ingest_reviews(spark, args) -> None:
     queries = ingest_review_files(
         spark, args.input, f"{args.output}/reviews", f"{args.output}/quarantine", args.checkpoint, _trigger(args)
     )
-    for query in queries:
-        query.awaitTermination()
+    _await_all(queries)
 
 
 def run_mutual_friend_details(spark, args) -> None:
@@ -177,10 +177,11 @@ def run_als_rank_search(spark, args) -> None:
 def run_publish_posts(spark, args) -> None:
     posts = read_table_stream(spark, args.data_dir, "posts")
     options = {"kafka.bootstrap.servers": args.brokers} if args.sink_format == "kafka" else {}
-    query = streams.publish_tracked_posts(
-        posts, args.checkpoint, args.term, args.topic, args.sink_format, args.output, _trigger(args), **options
+    firsts, feeding = streams.follow_first_arrivals(posts, f"{args.checkpoint}/first-arrivals", _trigger(args))
+    publishing = streams.publish_tracked_posts(
+        firsts, f"{args.checkpoint}/topic", args.term, args.topic, args.sink_format, args.output, _trigger(args), **options
     )
-    query.awaitTermination()
+    _await_all([feeding, publishing])
 
 
 def run_sentiment_documents(spark, args) -> None:
@@ -195,6 +196,19 @@ def run_sentiment_documents(spark, args) -> None:
     query.awaitTermination()
 
 
+def _await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until every query has ended; if one fails, stop the others and raise its error."""
+    try:
+        while any(query.isActive for query in queries):
+            for query in queries:
+                query.awaitTermination(1)
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _trigger(args) -> dict:
     return {"availableNow": True} if args.once else {"processingTime": f"{args.interval} seconds"}
 

@@ -91,12 +91,16 @@ def trending_hashtags_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return po.trending_hashtags(po.first_arrivals(_posts(spark, data_dir)))
 
 
+def _first_arrivals(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The post stream with each post once."""
+    return jobs.follow_first_arrivals(read_table_stream(spark, data_dir, "posts"), f"{out}/first-arrivals", RUN_ONCE)[0]
+
+
 def publish_tracked_posts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Messages published for tracked posts, read back from a file-backed topic."""
     out = scratch_path(spark, "tweets-topic")
-    query = jobs.publish_tracked_posts(
-        read_table_stream(spark, data_dir, "posts"), f"{out}/_checkpoint", fmt=fmt, path=f"{out}/data", trigger=RUN_ONCE
-    )
+    firsts = _first_arrivals(spark, data_dir, out)
+    query = jobs.publish_tracked_posts(firsts, f"{out}/_checkpoint", fmt=fmt, path=f"{out}/data", trigger=RUN_ONCE)
     query.awaitTermination()
     return spark.read.format(fmt).load(f"{out}/data")
 
@@ -112,9 +116,8 @@ def dedup_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_counts_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracked posts per ten-minute window, tag and sentiment, from the post stream."""
     out = scratch_path(spark, "sentiment-windows")
-    query = jobs.sentiment_window_counts(
-        read_table_stream(spark, data_dir, "posts"), _lexicon(spark, data_dir), f"{out}/_checkpoint", f"{out}/log", trigger=RUN_ONCE
-    )
+    firsts = _first_arrivals(spark, data_dir, out)
+    query = jobs.sentiment_window_counts(firsts, _lexicon(spark, data_dir), f"{out}/_checkpoint", f"{out}/log", trigger=RUN_ONCE)
     query.awaitTermination()
     return read_changelog(spark, f"{out}/log", ["window_start", "hashTag", "sentiment"])
 
@@ -122,6 +125,6 @@ def sentiment_counts_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_hashtags_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three hashtags per event-time hour, from the post stream."""
     out = scratch_path(spark, "hashtag-windows")
-    query = jobs.hashtag_window_counts(read_table_stream(spark, data_dir, "posts"), f"{out}/_checkpoint", f"{out}/log", trigger=RUN_ONCE)
+    query = jobs.hashtag_window_counts(_first_arrivals(spark, data_dir, out), f"{out}/_checkpoint", f"{out}/log", trigger=RUN_ONCE)
     query.awaitTermination()
     return po.top_tags_per_window(read_changelog(spark, f"{out}/log", ["window_start", "tag"]))

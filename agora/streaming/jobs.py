@@ -2,8 +2,9 @@
 
 Every job takes a streaming DataFrame and a checkpoint folder and returns a started
 ``StreamingQuery``.  Per-post work reuses the column expressions of
-``agora.operators.posts``, so stream and table results agree.  Stateful steps use
-Spark's state store (deduplication, windowed and running aggregations).
+``agora.operators.posts``, so stream and table results agree.  Where copies of a post
+must not count again, a job reads a stream of first arrivals.  Windowed and running
+aggregations use Spark's state store.
 """
 
 from __future__ import annotations
@@ -25,32 +26,60 @@ def _start(writer, trigger: dict | None):
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
+def dedup_posts(posts: DataFrame, checkpoint: str, path: str, fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
+    """Append each post once, as its earliest-received copy; later copies add nothing.
+
+    Each micro-batch keeps the earliest copy per id and appends those that the output does
+    not hold yet, so no state is kept, and a batch that runs again after a failure adds only
+    what is missing.  Of the output, only the ids between the batch's smallest and largest
+    are looked up; as ids grow with time, file statistics skip nearly all older files.
+    """
+    schema = posts.schema
+
+    def append_new(batch: DataFrame, _: int) -> None:
+        span = batch.agg(F.min("post_id").alias("low"), F.max("post_id").alias("high")).first()
+        if span.low is None:
+            return
+        written = batch.sparkSession.read.format(fmt).schema(schema).load(path).select("post_id")
+        near = written.where(F.col("post_id").between(span.low, span.high))
+        first_arrivals(batch).join(near, "post_id", "left_anti").select(*schema.names).write.format(fmt).mode("append").save(path)
+
+    posts.sparkSession.createDataFrame([], schema).write.format(fmt).mode("ignore").save(path)
+    return _start(posts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_new), trigger)
+
+
+def follow_first_arrivals(posts: DataFrame, folder: str, trigger: dict | None = None) -> tuple[DataFrame, StreamingQuery]:
+    """A stream that holds each post once, as its first arrival, and the query that feeds it.
+
+    `dedup_posts` keeps its table and checkpoint under ``folder``; the stream reads that
+    table, so a restart with the same folder goes on where it stopped.  With an
+    ``availableNow`` trigger the table is complete when this returns.
+    """
+    query = dedup_posts(posts, f"{folder}/checkpoint", f"{folder}/posts", trigger=trigger)
+    if trigger and trigger.get("availableNow"):
+        query.awaitTermination()
+    # by default a file much older than the newest one would be passed over
+    firsts = posts.sparkSession.readStream.schema(posts.schema).option("maxFileAge", "36500d").parquet(f"{folder}/posts")
+    return firsts, query
+
+
 def publish_tracked_posts(
-    posts: DataFrame,
+    firsts: DataFrame,
     checkpoint: str,
     term: str = TRACKED_TERM,
     topic: str = "tweets",
     fmt: str = "kafka",
     path: str | None = None,
     trigger: dict | None = None,
-    dedup_horizon: str | None = None,
     **options,
 ) -> StreamingQuery:
     """Publish the text of every original post on ``term`` to ``topic``, keyed by post id.
 
-    A redelivered post publishes nothing new: ids already published are kept in the
-    state store.  The extended text is used when present.  By default every id is
-    remembered; with ``dedup_horizon`` (for example ``"7 days"``) an id is forgotten
-    once the stream's arrival time has moved that far past it, which bounds the state
-    when redeliveries are known to arrive within the horizon.
+    ``firsts`` holds each post once (see `follow_first_arrivals`), so a redelivered post
+    publishes nothing new and this query keeps no state.  The extended text is used when
+    present.
     """
-    if dedup_horizon:
-        text = select_text()
-        kept = posts.withWatermark("received_at", dedup_horizon).where(~F.col("is_retweet") & mentions_term(text, term))
-        tracked = kept.select("post_id", text.alias("text"), "received_at").dropDuplicatesWithinWatermark(["post_id"])
-    else:
-        tracked = tracked_posts(posts, term).dropDuplicates(["post_id"])
-    messages = tracked.select(
+    messages = tracked_posts(firsts, term).select(
         F.lit(topic).alias("topic"),
         F.col("post_id").cast("string").cast("binary").alias("key"),
         F.encode("text", "UTF-8").alias("value"),
@@ -88,25 +117,8 @@ def sentiment_documents(
     return _start(writer.options(**options), trigger)
 
 
-def dedup_posts(posts: DataFrame, checkpoint: str, path: str, fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
-    """Append each post once, as its earliest-received copy; later copies add nothing.
-
-    Each micro-batch keeps the earliest copy per id and appends those that the output does
-    not hold yet, so no state is kept, and a batch that runs again after a failure adds only
-    what is missing.
-    """
-    schema = posts.schema
-
-    def append_new(batch: DataFrame, _: int) -> None:
-        written = batch.sparkSession.read.format(fmt).schema(schema).load(path).select("post_id")
-        first_arrivals(batch).join(written, "post_id", "left_anti").select(*schema.names).write.format(fmt).mode("append").save(path)
-
-    posts.sparkSession.createDataFrame([], schema).write.format(fmt).mode("ignore").save(path)
-    return _start(posts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_new), trigger)
-
-
 def sentiment_window_counts(
-    posts: DataFrame,
+    firsts: DataFrame,
     lexicon: Column,
     checkpoint: str,
     path: str,
@@ -118,16 +130,15 @@ def sentiment_window_counts(
     """Counts of tracked posts per ``(window_start, hashTag, sentiment)`` in tumbling
     event-time windows, written as a changelog.
 
-    Each tracked post id counts once.  The watermark trails the largest ``created_at``
-    seen by ``lateness``; posts behind it are dropped, and both the per-post
-    deduplication state and the state of closed windows are freed as it advances.
+    ``firsts`` holds each post once (see `follow_first_arrivals`).  The watermark trails the
+    largest ``created_at`` seen by ``lateness``; posts behind it are dropped, and the state
+    of closed windows is freed as it advances.
     """
     text = select_text()
     kept = (
-        posts.withWatermark("created_at", lateness)
+        firsts.withWatermark("created_at", lateness)
         .where(~F.col("is_retweet") & mentions_term(text, term))
-        .select("post_id", "created_at", strip_non_ascii(text).alias("message"))
-        .dropDuplicatesWithinWatermark(["post_id"])
+        .select("created_at", strip_non_ascii(text).alias("message"))
     )
     labelled = with_sentiment(kept, "message", lexicon).select(
         "created_at", "sentiment", topic_tag(F.col("message")).alias("hashTag")
@@ -138,11 +149,10 @@ def sentiment_window_counts(
     return _start(changelog_writer(counts, checkpoint, path), trigger)
 
 
-def hashtag_window_counts(posts: DataFrame, checkpoint: str, path: str, window: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
-    """Distinct posts per ``(window_start, tag)`` over the stream, however late a post
-    arrives, written as a changelog."""
-    distinct_posts = posts.dropDuplicates(["post_id"])
-    tags = distinct_posts.select(
+def hashtag_window_counts(firsts: DataFrame, checkpoint: str, path: str, window: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+    """Posts per ``(window_start, tag)`` over a stream that holds each post once (see
+    `follow_first_arrivals`), however late a post arrives, written as a changelog."""
+    tags = firsts.select(
         F.window("created_at", window).start.alias("window_start"),
         F.explode(F.array_distinct(hashtags(select_text()))).alias("tag"),
     )

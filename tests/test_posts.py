@@ -103,6 +103,18 @@ def test_selection_rules(spark):
     assert got == {1: "we #corona now", 2: "we #CORONA", 5: "long text with #Corona inside"}
 
 
+def test_first_arrival_alone_decides(spark):
+    # Made-up copies that differ: only the earlier of each pair counts.
+    rows = [
+        (1, False, "no term", 1), (1, False, "we #corona", 2),
+        (2, False, "we #corona", 1), (2, False, "no term", 2),
+        (3, True, "we #corona", 1), (3, False, "we #corona", 2),
+    ]
+    df = spark.createDataFrame(rows, "post_id bigint, is_retweet boolean, text string, received_at int")
+    got = po.select_posts(df.withColumn("full_text", F.lit(None).cast("string"))).collect()
+    assert [tuple(r) for r in got] == [(2, "we #corona")]
+
+
 def test_hashtags(spark):
     rows = [(1, False, "#Corona! and #corona #a_b1 # #", None), (2, True, "x #Corona", None)]
     df = _with_arrival(spark.createDataFrame(rows, "post_id bigint, is_retweet boolean, text string, full_text string"))

@@ -27,6 +27,10 @@ def _stream(spark, folder, schema):
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
+def _firsts(posts_stream, folder):
+    return jobs.follow_first_arrivals(posts_stream, folder, ONCE)[0]
+
+
 @pytest.fixture()
 def posts(spark, sf001):
     return read_table(spark, sf001, "posts")
@@ -38,12 +42,12 @@ def test_publish_restart_and_incremental_input(spark, posts, scratch):
     early = posts.where(F.unix_micros("received_at") <= cut)
     _drop(spark, early, src, 1)
     out, ck = f"{scratch}/topic", f"{scratch}/ck"
-    jobs.publish_tracked_posts(_stream(spark, src, posts.schema), ck, fmt="parquet", path=out, trigger=ONCE).awaitTermination()
+    jobs.publish_tracked_posts(_firsts(_stream(spark, src, posts.schema), f"{scratch}/firsts"), ck, fmt="parquet", path=out, trigger=ONCE).awaitTermination()
     first = spark.read.parquet(out).count()
-    jobs.publish_tracked_posts(_stream(spark, src, posts.schema), ck, fmt="parquet", path=out, trigger=ONCE).awaitTermination()
+    jobs.publish_tracked_posts(_firsts(_stream(spark, src, posts.schema), f"{scratch}/firsts"), ck, fmt="parquet", path=out, trigger=ONCE).awaitTermination()
     assert spark.read.parquet(out).count() == first
     _drop(spark, posts.where(F.unix_micros("received_at") > cut), src, 2)
-    jobs.publish_tracked_posts(_stream(spark, src, posts.schema), ck, fmt="parquet", path=out, trigger=ONCE).awaitTermination()
+    jobs.publish_tracked_posts(_firsts(_stream(spark, src, posts.schema), f"{scratch}/firsts"), ck, fmt="parquet", path=out, trigger=ONCE).awaitTermination()
     topic = spark.read.parquet(out)
     got = topic.select(F.col("key").cast("string").cast("bigint").alias("post_id"), F.col("value").cast("string").alias("text"))
     assert rows_of(got) == rows_of(po.select_posts(posts))
@@ -52,7 +56,7 @@ def test_publish_restart_and_incremental_input(spark, posts, scratch):
 
 def test_documents_stream_equals_batch_labels(spark, posts, sf001, scratch):
     topic, docs = f"{scratch}/topic", f"{scratch}/docs"
-    jobs.publish_tracked_posts(_stream_table(spark, sf001, "posts"), f"{scratch}/ck1", fmt="parquet", path=topic, trigger=ONCE).awaitTermination()
+    jobs.publish_tracked_posts(_firsts(_stream_table(spark, sf001, "posts"), f"{scratch}/firsts"), f"{scratch}/ck1", fmt="parquet", path=topic, trigger=ONCE).awaitTermination()
     lex = lexicon_map(read_table(spark, sf001, "lexicon"))
     jobs.sentiment_documents(
         read_topic(spark, "tweets", fmt="parquet", path=topic), lex, f"{scratch}/ck2", path=docs, trigger=ONCE
@@ -73,15 +77,16 @@ def test_dedup_stream_keeps_first_arrival(spark, sf001, odd, scratch):
         assert rows_of(spark.read.parquet(out)) == rows_of(po.first_arrivals(read_table(spark, data_dir, "posts")))
 
 
-def test_window_counts_lie_between_on_time_and_all(spark, sf001, scratch):
-    data_dir = sf001
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_window_counts_lie_between_on_time_and_all(spark, request, which, scratch):
+    data_dir = request.getfixturevalue(which)
     posts = read_table(spark, data_dir, "posts")
     lex = lexicon_map(read_table(spark, data_dir, "lexicon"))
-    jobs.sentiment_window_counts(_stream_table(spark, data_dir, "posts"), lex, f"{scratch}/ck", f"{scratch}/log", trigger=ONCE).awaitTermination()
+    firsts = _firsts(_stream_table(spark, data_dir, "posts"), f"{scratch}/firsts")
+    jobs.sentiment_window_counts(firsts, lex, f"{scratch}/ck", f"{scratch}/log", trigger=ONCE).awaitTermination()
     got = {tuple(r[:3]): r.posts for r in read_changelog(spark, f"{scratch}/log", ["window_start", "hashTag", "sentiment"]).collect()}
     labelled = po.labelled_messages(po.clean_messages(po.select_posts(posts)), lex)
-    tracked = posts.where(~F.col("is_retweet") & po.mentions_term(F.coalesce("full_text", "text"), po.TRACKED_TERM))
-    created = tracked.groupBy("post_id").agg(F.min_by("created_at", "received_at").alias("created_at"))
+    created = po.first_arrivals(posts).select("post_id", "created_at")
     late = po.late_posts(po.first_arrivals(posts)).select("post_id", F.lit(True).alias("late"))
     full = labelled.join(created, "post_id").join(late, "post_id", "left").withColumn(
         "window_start", F.window("created_at", "10 minutes").start
@@ -89,13 +94,19 @@ def test_window_counts_lie_between_on_time_and_all(spark, sf001, scratch):
     totals = full.groupBy("window_start", "hashTag", "sentiment").agg(
         F.count(F.lit(1)).alias("all"), F.count(F.when(F.col("late").isNull(), 1)).alias("on_time")
     )
-    for r in totals.collect():
+    totals = totals.collect()
+    assert set(got) <= {(r.window_start, r.hashTag, r.sentiment) for r in totals}
+    for r in totals:
         n = got.get((r.window_start, r.hashTag, r.sentiment), 0)
         assert r.on_time <= n <= r["all"]
 
 
-def test_trending_stream_equals_table(spark, posts, sf001, scratch):
-    jobs.hashtag_window_counts(_stream_table(spark, sf001, "posts"), f"{scratch}/ck", f"{scratch}/log", trigger=ONCE).awaitTermination()
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_trending_stream_equals_table(spark, request, which, scratch):
+    data_dir = request.getfixturevalue(which)
+    posts = read_table(spark, data_dir, "posts")
+    firsts = _firsts(_stream_table(spark, data_dir, "posts"), f"{scratch}/firsts")
+    jobs.hashtag_window_counts(firsts, f"{scratch}/ck", f"{scratch}/log", trigger=ONCE).awaitTermination()
     streamed = po.top_tags_per_window(read_changelog(spark, f"{scratch}/log", ["window_start", "tag"]))
     assert rows_of(streamed) == rows_of(po.trending_hashtags(po.first_arrivals(posts)))
 
@@ -122,13 +133,14 @@ def test_rating_table_upserts_are_idempotent(spark, sf001, scratch):
     assert partial == rows_of(rv.business_triple_ratings(load_reviews(reviews.where(batch <= 1))))
 
 
-def test_publish_with_bounded_dedup_state(spark, posts, sf001, scratch):
-    out = f"{scratch}/topic"
-    jobs.publish_tracked_posts(
-        _stream_table(spark, sf001, "posts"), f"{scratch}/ck", fmt="parquet", path=out, trigger=ONCE, dedup_horizon="7 days"
-    ).awaitTermination()
-    got = spark.read.parquet(out).select(F.col("key").cast("string").cast("bigint").alias("post_id"), F.col("value").cast("string").alias("text"))
-    assert rows_of(got) == rows_of(po.select_posts(posts))
+def test_topic_of_differing_copies_equals_the_selected_posts(spark, odd, scratch):
+    firsts = _firsts(_stream_table(spark, odd, "posts"), f"{scratch}/firsts")
+    jobs.publish_tracked_posts(firsts, f"{scratch}/ck", fmt="parquet", path=f"{scratch}/topic", trigger=ONCE).awaitTermination()
+    topic = spark.read.parquet(f"{scratch}/topic")
+    got = topic.select(F.col("key").cast("string").cast("bigint").alias("post_id"), F.col("value").cast("string").alias("text"))
+    want = rows_of(po.select_posts(read_table(spark, odd, "posts")))
+    assert len(want) == 861
+    assert rows_of(got) == want
 
 
 def test_dedup_and_running_ratings_survive_restarts(spark, posts, sf001, scratch):
@@ -182,16 +194,16 @@ def test_trending_stream_across_restarts(spark, posts, scratch):
     src, log, ck = f"{scratch}/posts", f"{scratch}/log", f"{scratch}/ck"
     cut = posts.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
     _drop(spark, posts.where(F.unix_micros("received_at") <= cut), src, 1)
-    jobs.hashtag_window_counts(_stream(spark, src, posts.schema), ck, log, trigger=ONCE).awaitTermination()
+    jobs.hashtag_window_counts(_firsts(_stream(spark, src, posts.schema), f"{scratch}/firsts"), ck, log, trigger=ONCE).awaitTermination()
     _drop(spark, posts.where(F.unix_micros("received_at") > cut), src, 2)
-    jobs.hashtag_window_counts(_stream(spark, src, posts.schema), ck, log, trigger=ONCE).awaitTermination()
+    jobs.hashtag_window_counts(_firsts(_stream(spark, src, posts.schema), f"{scratch}/firsts"), ck, log, trigger=ONCE).awaitTermination()
     streamed = po.top_tags_per_window(read_changelog(spark, log, ["window_start", "tag"]))
     assert rows_of(streamed) == rows_of(po.trending_hashtags(po.first_arrivals(posts)))
 
 
 def test_documents_stream_restart_adds_nothing(spark, sf001, scratch):
     topic, docs = f"{scratch}/topic", f"{scratch}/docs"
-    jobs.publish_tracked_posts(_stream_table(spark, sf001, "posts"), f"{scratch}/ck1", fmt="parquet", path=topic, trigger=ONCE).awaitTermination()
+    jobs.publish_tracked_posts(_firsts(_stream_table(spark, sf001, "posts"), f"{scratch}/firsts"), f"{scratch}/ck1", fmt="parquet", path=topic, trigger=ONCE).awaitTermination()
     lex = lexicon_map(read_table(spark, sf001, "lexicon"))
 
     def run():
