@@ -149,10 +149,10 @@ def seen_before(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     return earlier, anywhere
 
 
-def text_slices(column: pa.Array, lower: bool = False, size: int = SLICE_BYTES) -> Iterator[TextSlice]:
+def text_slices(column: pa.Array, lower: bool = False, size: int = SLICE_BYTES, kind: type[TextSlice] = TextSlice) -> Iterator[TextSlice]:
     """Cut a string column into slices of about ``size`` bytes, at least one text each.
 
-    With ``lower``, hashes treat A-Z as a-z.
+    With ``lower``, hashes treat A-Z as a-z.  A ``kind`` of slice can have words of its own.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -167,7 +167,7 @@ def text_slices(column: pa.Array, lower: bool = False, size: int = SLICE_BYTES)
         end = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
         end = min(n, max(start + 1, end))
         cut = offsets[start : end + 1]
-        yield TextSlice(start, data[cut[0] : cut[-1]], cut - cut[0], lower)
+        yield kind(start, data[cut[0] : cut[-1]], cut - cut[0], lower)
         start = end
 
 
