@@ -32,7 +32,7 @@ NUMBERED = 1 << 18
 TILE_BITS = 10
 
 #: A task counts so many pairs at a time.
-BUFFERED = 4 << 20
+BUFFERED = 1 << 20
 
 #: Bits of the map of frequent words, and of that of frequent pairs.
 FILTER_BITS = 1 << 27
@@ -124,7 +124,7 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     side = NUMBERED // (1 << TILE_BITS) + 1
     tiles = (a >> TILE_BITS) * side + (b >> TILE_BITS)
     sizes = np.bincount(tiles, minlength=side * side)
-    dense = np.flatnonzero(sizes > 1 << 2 * TILE_BITS - 3)
+    dense = np.flatnonzero(sizes > 1 << 2 * TILE_BITS - 5)
     found = []
     for tile in dense:
         own = tiles == tile
