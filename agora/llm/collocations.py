@@ -91,17 +91,17 @@ class Frequent:
     def __init__(self, counts: DataFrame) -> None:
         """From ``key`` and ``f``; brings at most `NUMBERED` keys and the bitmap to the driver."""
         level = F.floor(8 * F.log2("f"))
-        levels = counts.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
+        levels = counts.groupBy(level.alias("level")).count().toArrow().to_pandas().sort_values("level", ascending=False)
         above = levels["level"][levels["count"].cumsum() <= NUMBERED]
         top = counts.where(level >= int(above.min())) if len(above) else counts.limit(0)
-        ranked = top.select("key", "f").toPandas().sort_values(["f", "key"], ascending=False)["key"].to_numpy(np.int64).view(np.uint64)
+        ranked = top.select("key", "f").toArrow().to_pandas().sort_values(["f", "key"], ascending=False)["key"].to_numpy(np.int64).view(np.uint64)
         self.order = np.argsort(ranked).astype(np.int32)
         self.keys = ranked[self.order]
         place = F.pmod("key", F.lit(FILTER_BITS))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
-        words = counts.groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+        words = counts.groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
         bits = np.zeros(FILTER_BITS // 64, np.int64)
-        bits[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+        bits[words["at"].to_numpy()] = words["bits"].to_numpy()
         self.bits = bits.view(np.uint64)
 
     def codes(self, keys: np.ndarray) -> np.ndarray:
@@ -150,7 +150,7 @@ def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _phrase_counts(texts: DataFrame, words: Frequent, pairs: Frequent | None = None) -> DataFrame:
     """``left``, ``right`` and ``f``, at least `MIN_COUNT`: pairs of word codes, or with ``pairs``
-    a pair's code with the code of the word after it.  ``key`` stands for both codes."""
+    a pair's code with the code of the word after it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -159,7 +159,7 @@ def _phrase_counts(texts: DataFrame, words: Frequent, pairs: Frequent | None = N
             if held:
                 left, right, f = count_pairs(*(np.concatenate(x) for x in zip(*held, strict=True)))
                 held.clear()
-                yield pa.RecordBatch.from_arrays([pa.array(left), pa.array(right), pa.array(f), pa.array(pair_keys(left, right).view(np.int64))], names=["left", "right", "f", "key"])
+                yield pa.RecordBatch.from_arrays([pa.array(left), pa.array(right), pa.array(f)], names=["left", "right", "f"])
 
         waiting = 0
         for batch in batches:
@@ -179,8 +179,19 @@ def _phrase_counts(texts: DataFrame, words: Frequent, pairs: Frequent | None = N
                     waiting = 0
         yield from counted()
 
-    parts = texts.mapInArrow(count, "left long, right long, f long, key long")
-    return parts.groupBy("left", "right").agg(F.sum("f").alias("f"), F.first("key").alias("key")).where(F.col("f") >= MIN_COUNT)
+    parts = texts.mapInArrow(count, "left long, right long, f long")
+    return parts.groupBy("left", "right").agg(F.sum("f").alias("f")).where(F.col("f") >= MIN_COUNT)
+
+
+def _with_keys(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the ``key`` that stands for both codes."""
+
+    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pair_keys(*(batch.column(c).to_numpy() for c in ("left", "right"))).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], names=[*batch.schema.names, "key"])
+
+    return pairs.mapInArrow(key, "left long, right long, f long, key long")
 
 
 def _with_codes(counts: DataFrame, frequent: Frequent) -> DataFrame:
@@ -222,7 +233,7 @@ def collocations(docs: DataFrame, k: int = 2_000, text: str = "text", lang: str
     numbered = Frequent(common.select("key", "f"))
     words = materialize(_with_codes(common, numbered).select("code", "lang", "word", "f"), "words")
 
-    pairs = materialize(_phrase_counts(texts, numbered), "pairs")
+    pairs = materialize(_with_keys(_phrase_counts(texts, numbered)), "pairs")
     numbered_pairs = Frequent(pairs.select("key", "f"))
     triples = materialize(_phrase_counts(texts, numbered, numbered_pairs), "triples")
 
