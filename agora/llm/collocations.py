@@ -34,6 +34,9 @@ TILE_BITS = 10
 #: A task counts so many pairs at a time.
 BUFFERED = 1 << 20
 
+#: Texts are cut into words about so many bytes at a time.
+SLICE_BYTES = 1 << 19
+
 #: Bits of the map of frequent words, and of that of frequent pairs.
 FILTER_BITS = 1 << 27
 
@@ -60,7 +63,7 @@ class PhraseSlice(TextSlice):
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[PhraseSlice, np.ndarray]]:
     """The slices of a batch (``text``, hash of the language) with a key for each word."""
     languages = batch.column(1).to_numpy().view(np.uint64)
-    for part in text_slices(batch.column(0), lower=True, kind=PhraseSlice):
+    for part in text_slices(batch.column(0), lower=True, size=SLICE_BYTES, kind=PhraseSlice):
         own = languages[part.first : part.first + part.rows]
         yield part, mix(part.word_hashes + own[row_of(part.word_offsets)])
 
