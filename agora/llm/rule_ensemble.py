@@ -81,11 +81,13 @@ def fit_rule_ensemble(
     """Fit to rows ``x`` of features called ``names`` and labels ``y`` of 0 and 1.
 
     Without rows, or with rows of one label only, the score is the same for all texts:
-    one half, or close to that label.
+    one half, or close to that label.  So it is where no rule is found, as with fewer than
+    20 rows or constant features: then it is the share of rows labelled 1.
     """
+    share = (y.sum() + 0.5) / (len(y) + 1)
+    constant = RuleEnsemble(float(np.log(share / (1 - share))), {})
     if not len(y) or y.min() == y.max():
-        share = (y.sum() + 0.5) / (len(y) + 1)
-        return RuleEnsemble(float(np.log(share / (1 - share))), {})
+        return constant
     rng = np.random.default_rng(seed)
     rules: dict[Rule, None] = {}
     for _ in range(trees):
@@ -98,6 +100,8 @@ def fit_rule_ensemble(
             holds &= (x[:, names.index(name)] > limit) == above
         if 0 < holds.sum() < len(y):
             columns.setdefault(holds.tobytes(), (rule, holds))  # one of several rules that agree on all rows
+    if not columns:
+        return constant
     intercept, weights = _lasso_logistic(np.column_stack([h for _, h in columns.values()]).astype(float), y, penalty)
     kept = {rule: float(w) for (rule, _), w in zip(columns.values(), weights, strict=True) if w}
     return RuleEnsemble(intercept, kept)

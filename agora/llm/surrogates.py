@@ -203,6 +203,11 @@ def _surrogate(key: str) -> Column:
         )
 
     shaped = F.array_join(F.transform(F.split(body, "(?!^)"), drawn), "")
+    # where a form has no free value left, it grows by a character with each further draw
+    more = F.greatest(F.col("draw") - 2, F.lit(0))
+    is_number = body.rlike("^[^A-Za-z]*[0-9][^A-Za-z]*$")
+    extra = lambda i: F.when(is_number, number(-i, 10).cast("string")).otherwise(F.char(97 + number(-i, 6)))
+    grown = F.when(more > 0, F.concat(shaped, F.array_join(F.transform(F.sequence(F.lit(1), more), extra), ""))).otherwise(shaped)
     address = F.array_join(F.transform(F.split(body, r"\."), lambda _, i: (number(i, 254) + 1).cast("string")), ".")
 
     front = F.substring(shaped, F.lit(1), F.length(shaped) - 1)
@@ -219,7 +224,7 @@ def _surrogate(key: str) -> Column:
     given = lambda kind: by_script(lambda script: F.concat(pick(GIVEN_NAMES[kind, script], F.lit(0)), syllables(script, F.col("draw"))))
     family = by_script(lambda script: F.initcap(syllables(script, 3 + F.col("draw"))))
     new = {"ip": address, "card": card, "man": given("man"), "woman": given("woman"), "family": family}
-    return _by_kind(F.col("kind"), new, shaped)
+    return _by_kind(F.col("kind"), new, grown)
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:

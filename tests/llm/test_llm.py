@@ -62,6 +62,13 @@ def test_rule_ensemble_without_both_labels():
     assert rule_ensemble.fit_rule_ensemble(np.ones((9, 1)), np.ones(9), ["a"]).intercept > 0
 
 
+def test_rule_ensemble_without_rules():
+    few = rule_ensemble.fit_rule_ensemble(np.arange(10.0)[:, None], np.array([0.0, 1] * 5), ["a"])
+    flat = rule_ensemble.fit_rule_ensemble(np.ones((400, 2)), np.array([0.0, 1, 1, 1] * 100), ["a", "b"])
+    assert (few.weights, flat.weights) == ({}, {})
+    assert few.intercept == 0 and abs(1 / (1 + np.exp(-flat.intercept)) - 0.75) < 0.01
+
+
 def test_language_on_texts_it_has_not_seen(spark):
     docs = spark.read.parquet(f"{DATA}/documents.parquet").select("doc_id", "lang")
     rows = language.predicted_languages(spark, DATA).join(docs, "doc_id").where("held_out")
@@ -270,3 +277,14 @@ def test_card_numbers_are_told_by_their_check_digit(spark):
         assert (sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
     assert re.fullmatch(r"Order 5000 4(?!111 1111 1111 1111)[\d ]{18}, 4111111111111112", new[len(texts) - 1][0])
     assert new[0][0] == new[1][0].replace(" ", "").replace("No.", "No. ")
+
+
+def test_surrogates_of_forms_without_a_free_value(spark):
+    # made-up secrets: one without a character to change, and every address of the form a@b.com
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = ["Password: ____________", " ".join(f"{a}@{b}.com" for a in letters for b in letters)]
+    replaced, count = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS), "key")
+    new = {r.doc_id: (r.text, r[count]) for r in replaced.collect()}
+    assert new[0][1] == 1 and "____________" != new[0][0].removeprefix("Password: ")
+    addresses = new[1][0].split(" ")
+    assert len(set(addresses)) == 676 == new[1][1] and not set(addresses) & set(texts[1].split(" "))
