@@ -134,19 +134,24 @@ def oriented_edges(pairs: DataFrame) -> DataFrame:
 # Triangles and clustering
 
 
-def triangle_counts(pairs: DataFrame) -> DataFrame:
-    """``(user_id, triangles)``: triangles of G through each node, zeros included.
+def triangles(pairs: DataFrame) -> DataFrame:
+    """``(u, v, w)``: every triangle of G once.
 
-    Each triangle is found once, from its lowest-ranked node: two out-edges ``u->v``
-    and ``u->w`` with ``v`` ranked below ``w`` form a wedge, closed when ``v->w`` is
-    an edge (a semi-join on the edge key, which has no skew).
+    Each is found from its lowest-ranked node: two out-edges ``u->v`` and ``u->w`` with
+    ``v`` ranked below ``w`` form a wedge, closed when ``v->w`` is an edge (a semi-join on
+    the edge key, which has no skew).
     """
     e = materialize(oriented_edges(pairs))
     left = e.select("u", "v", F.col("v_degree").alias("v_deg"))
     right = e.select("u", F.col("v").alias("w"), F.col("v_degree").alias("w_deg"))
     wedges = left.join(right, "u").where(F.struct("v_deg", "v") < F.struct("w_deg", "w"))
     closing = e.select(F.col("u").alias("v"), F.col("v").alias("w"))
-    found = wedges.join(closing, ["v", "w"], "left_semi")
+    return wedges.join(closing, ["v", "w"], "left_semi").select("u", "v", "w")
+
+
+def triangle_counts(pairs: DataFrame) -> DataFrame:
+    """``(user_id, triangles)``: triangles of G through each node, zeros included."""
+    found = triangles(pairs)
     per_node = found.select(F.explode(F.array("u", "v", "w")).alias("user_id")).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("triangles")
     )

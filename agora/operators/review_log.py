@@ -1,4 +1,4 @@
-"""Reviews over time: rating trends and how long reviewers stay.
+"""Reviews over time: rating trends, how long reviewers stay, and what was known before.
 
 Inputs are rows of the review log, which carry the time a review was written. Entries can
 be logged late and more than once, so every result depends on the set of reviews only, not
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.dates import utc_month
 from agora.operators.reviews import VALID_ROWS_CTE, category_membership
+from agora.runtime import cut_lineage
 
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating the same results over the raw tables; the tests compare with it.
@@ -41,6 +42,18 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS
 FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2
 """
 
+RATINGS_BEFORE_REVIEW_SQL = """
+WITH written AS (
+  SELECT DISTINCT review_id, user_id, business_id, stars, reviewed_at FROM review_log
+  WHERE review_id IS NOT NULL AND user_id IS NOT NULL AND business_id IS NOT NULL
+    AND stars IS NOT NULL AND reviewed_at IS NOT NULL
+),
+given AS (SELECT business_id, user_id, stars, min(reviewed_at) AS given_at FROM written GROUP BY ALL)
+SELECT w.*, count(g.stars) AS earlier_ratings, avg(g.stars) AS earlier_avg
+FROM written w LEFT JOIN given g ON g.business_id = w.business_id AND g.given_at < w.reviewed_at
+GROUP BY ALL
+"""
+
 
 # ---------------------------------------------------------------------------
 # Operators
@@ -82,3 +95,37 @@ def reviewer_retention(review_log: DataFrame) -> DataFrame:
     )
     started = F.max(F.when(F.col("months_later") == 0, F.col("reviewers"))).over(Window.partitionBy("cohort_month"))
     return counts.withColumn("share", F.col("reviewers") / started)
+
+
+def ratings_before_review(review_log: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each review with the number and mean of its business's earlier ratings.
+
+    Returns the distinct complete reviews with ``earlier_ratings`` and ``earlier_avg`` over
+    ratings written strictly before them; a user's identical ratings of a business count
+    once, from the earliest on.  ``earlier_avg`` is null where there are none.
+
+    Reviews and ratings are merged in the order of business and time and summed up as they
+    pass, so no review meets the ratings before it one by one.  Ranges of that order go to
+    ``partitions`` tasks (by default as many as shuffles use), so a business with a large
+    share of the reviews is split over several; each range then adds the sums of its first
+    business from the ranges before.
+    """
+    columns = ["review_id", "user_id", "business_id", "stars", "reviewed_at"]
+    reviews = review_log.select(*columns).dropna().distinct()
+    given = reviews.groupBy("business_id", "user_id", "stars").agg(F.min("reviewed_at").alias("reviewed_at"))
+    given = given.groupBy("business_id", "reviewed_at").agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total"))
+    merged = reviews.unionByName(given, allowMissingColumns=True)
+    ranges = partitions or int(review_log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(merged.repartitionByRange(ranges, "business_id", "reviewed_at")).withColumn("range", F.spark_partition_id())
+
+    sums = ranged.groupBy("business_id", "range").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    ranges_before = Window.partitionBy("business_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select("business_id", "range", *[F.sum(c).over(ranges_before).alias(f"{c}_before") for c in ("n", "total")])
+    # a range continues at most one business of the ranges before it
+    carried = F.broadcast(carried.where(F.col("n_before").isNotNull()))
+
+    earlier = Window.partitionBy("range", "business_id").orderBy(F.unix_micros("reviewed_at")).rangeBetween(Window.unboundedPreceding, -1)
+    passed = ranged.select("*", *[F.sum(c).over(earlier).alias(f"{c}_here") for c in ("n", "total")])
+    known = passed.where(F.col("review_id").isNotNull()).join(carried, ["business_id", "range"], "left")
+    n, total = (F.coalesce(f"{c}_before", F.lit(0)) + F.coalesce(f"{c}_here", F.lit(0)) for c in ("n", "total"))
+    return known.select(*columns, n.cast("bigint").alias("earlier_ratings"), F.try_divide(total, n).alias("earlier_avg"))

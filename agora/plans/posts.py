@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora.functions.sentiment import lexicon_map
+from agora.operators import post_search
 from agora.operators import posts as po
 from agora.runtime import scratch_path
 from agora.sources import read_table
@@ -17,6 +18,7 @@ from agora.streaming import jobs
 from agora.streaming.sources import read_changelog, read_table_stream
 
 RUN_ONCE = {"availableNow": True}
+SEARCHED_PHRASES = ("the news", "corona update", "good news")
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +130,10 @@ def trending_hashtags_window(spark: SparkSession, data_dir: str) -> DataFrame:
     query = jobs.hashtag_window_counts(_first_arrivals(spark, data_dir, out), f"{out}/_checkpoint", f"{out}/log", trigger=RUN_ONCE)
     query.awaitTermination()
     return po.top_tags_per_window(read_changelog(spark, f"{out}/log", ["window_start", "tag"]))
+
+
+def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best posts for three phrases, from an index built first."""
+    index = scratch_path(spark, "post-index")
+    post_search.write_post_index(_posts(spark, data_dir), index)
+    return post_search.search_posts(spark, index, list(SEARCHED_PHRASES))

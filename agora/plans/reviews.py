@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from agora.operators import review_log as rl
 from agora.operators import reviewer_similarity as rs
 from agora.operators import reviews as rv
-from agora.runtime import scratch_path
+from agora.runtime import materialize, scratch_path
 from agora.sources import load_businesses, load_reviews, read_table
-from agora.streaming import jobs
+from agora.streaming import events, jobs
 from agora.streaming.sources import read_changelog, read_table_stream
 
 NEEDLE = "Stanford"
@@ -173,3 +173,24 @@ def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of reviewers with nearly the same reviewed businesses."""
     return rs.similar_reviewers(_rev(spark, data_dir))
+
+
+def ratings_before_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review beside its business's earlier ratings, written as a table."""
+    return materialize(rl.ratings_before_review(read_table(spark, data_dir, "review_log")), "ratings-before-review")
+
+
+def reviewer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of reviewers, a week apart, from the review log read as a stream."""
+    out = scratch_path(spark, "reviewer-visits")
+    log = read_table_stream(spark, data_dir, "review_log")
+    events.follow_visits(log, f"{out}/checkpoint", f"{out}/visits", trigger={"availableNow": True}).awaitTermination()
+    return events.read_visits(spark, f"{out}/visits")
+
+
+def clicks_before_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with the click that led to it, from the event stream."""
+    out = scratch_path(spark, "clicks-before-purchases")
+    stream = read_table_stream(spark, data_dir, "events")
+    events.match_clicks(stream, f"{out}/checkpoint", f"{out}/matches", trigger={"availableNow": True}).awaitTermination()
+    return events.read_matches(spark, f"{out}/matches")
