@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agora.operators import graph as g
 from agora.operators import graph_algorithms as ga
+from agora.operators import graph_closeness as gc
 from agora.operators import profiles as pr
 from agora.sources import listed_edges, load_profiles, read_table
 from agora.sources import load_adjacency as parse_adjacency
@@ -17,6 +18,7 @@ from agora.sources.parse import rejected_profile_lines as quarantine_profile_lin
 from agora.runtime import materialize
 
 HOP_SOURCE = 10
+SUGGEST_FOR = (10, 20, 50, 150)
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,3 +184,23 @@ def people_you_may_know(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each user's profile."""
     return pr.profile_history(read_table(spark, data_dir, "profile_lines"))
+
+
+def _written_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The friend pairs, written once for queries that read them in every round."""
+    return materialize(g.friend_pairs(_edges(spark, data_dir)), "friend-pairs")
+
+
+def friendship_truss_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How firmly common friends hold each friendship together."""
+    return gc.truss_numbers(_written_pairs(spark, data_dir))
+
+
+def harmonic_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each user is to all others."""
+    return gc.harmonic_centrality(_written_pairs(spark, data_dir))
+
+
+def suggest_friends_by_walks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new friends for four users, by random walks."""
+    return gc.suggest_by_walks(_written_pairs(spark, data_dir), list(SUGGEST_FOR))
