@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agora.llm.textarrays import TextSlice, mix, row_of, text_slices
+from agora.llm.textarrays import TextSlice, in_bitmap, key_bitmap, mix, row_of, text_slices
 from agora.runtime import materialize
 from agora.sources import read_table
 
@@ -100,20 +100,14 @@ class Frequent:
         ranked = top.select("key", "f").toArrow().to_pandas().sort_values(["f", "key"], ascending=False)["key"].to_numpy(np.int64).view(np.uint64)
         self.order = np.argsort(ranked).astype(np.int32)
         self.keys = ranked[self.order]
-        place = F.pmod("key", F.lit(FILTER_BITS))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
-        words = counts.groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-        bits = np.zeros(FILTER_BITS // 64, np.int64)
-        bits[words["at"].to_numpy()] = words["bits"].to_numpy()
-        self.bits = bits.view(np.uint64)
+        self.bits = key_bitmap(counts, FILTER_BITS)
 
     def codes(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key; for others the key itself, made negative; 0 if rare.
 
         Numbers begin with 1.
         """
-        place = keys.view(np.int64) % FILTER_BITS
-        out = np.where(self.bits[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1), keys.view(np.int64) | np.int64(-1 << 63), 0)
+        out = np.where(in_bitmap(self.bits, keys.view(np.int64)), keys.view(np.int64) | np.int64(-1 << 63), 0)
         if len(self.keys):
             at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
             out = np.where(self.keys[at] == keys, self.order[at] + 1, out)

@@ -1,11 +1,10 @@
-"""Near-duplicate texts by a blocked sparse product of the text by shingle matrix.
+"""Near-duplicate texts: candidates by shared blocks of shingles, then exact overlaps.
 
-The product of the incidence matrix (a row per text, a column per word shingle) and its
-transpose holds the overlap of every two texts.  Only entries that can reach the similarity
-are computed.  The columns are dealt at random into blocks, more of them for larger sets:
-two sets that are similar enough differ in few columns, so they agree on some whole block.
-For rows that share a block, sizes and a parity sketch bound the overlap from above; for
-what is left, the overlap is counted exactly.
+Texts are rows of an incidence matrix with a column for each word shingle.  The columns are
+dealt at random into blocks, more of them for larger sets: two sets that are similar enough
+differ in few columns, so they agree on some whole block, and a hash of each block finds
+them.  Sizes and a parity sketch then bound the overlap of rows that share a block from
+above, and for what is left the overlap is counted exactly.
 
 A group of near copies is not compared pair by pair.  First each block's members are
 compared with the one among them that shares most blocks.  Members that are then linked to
@@ -21,11 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm.textarrays import TextSlice, fresh_name, mix, row_of, text_slices
+from agora.llm.textarrays import TextSlice, fresh_name, in_bitmap, key_bitmap, mix, row_of, text_slices
 from agora.operators.graph_algorithms import connected_components
 from agora.runtime import materialize
 from agora.sources import read_table
 
+#: Bits of the map that tells which texts can be wanted again.
+FILTER_BITS = 1 << 26
+
 SKETCH_WORDS = 8
 _SKETCH_BITS = 64 * SKETCH_WORDS
 _SKETCH = [f"s{k}" for k in range(SKETCH_WORDS)]
@@ -139,7 +141,16 @@ def _rows_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["node", "found", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id").select("node", "text")
+    bits = key_bitmap(wanted.select(F.xxhash64("doc_id").alias("key")), FILTER_BITS)
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_bitmap(bits, batch.column(2).to_numpy()))).select([0, 1])
+
+    # few texts are wanted, and the others stay out of the shuffle
+    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    near = named.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(possible, "doc_id long, text string")
+    texts = near.join(wanted, "doc_id").select("node", "text")
     rows = texts.mapInArrow(hashed, "node long, found long, shingles array<long>")
     # ids can repeat with other texts, or with the same
     return rows.where("node = found").groupBy("node").agg(F.first("shingles").alias("shingles"))

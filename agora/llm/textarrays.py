@@ -15,6 +15,7 @@ from functools import cached_property, lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
@@ -177,3 +178,22 @@ def fresh_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def key_bitmap(table: DataFrame, size: int) -> np.ndarray:
+    """A map of ``size`` bits, in which those of all values of the long column ``key`` are set.
+
+    It costs the driver and each task ``size / 8`` bytes, however many keys there are; with
+    more keys it lets more others through (see `in_bitmap`)."""
+    place = F.pmod("key", F.lit(size))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    words = table.groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(size // 64, np.int64)
+    bits[words["at"].to_numpy()] = words["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def in_bitmap(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each of the signed ``keys`` can be in the map: true for all that are."""
+    place = keys % (64 * len(bits))
+    return (bits[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)).astype(bool)

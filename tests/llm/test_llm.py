@@ -168,6 +168,22 @@ def test_near_duplicates_equal_all_pairs(spark, width, percent):
     assert sorted_rows(jaccard_join.near_duplicate_groups(docs, width, percent).drop("text_key")) == linked(rows, width, percent)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+@pytest.mark.parametrize("size", [9, 10, 27, 90, 400, 3000])
+def test_sets_at_the_limit_share_a_block(percent, size):
+    # made-up pairs of sets that are just similar enough: both lack as many of the other's shingles
+    rng = np.random.default_rng(size)
+    plan, missed, pairs = jaccard_join.BlockPlan(percent), 0, 200
+    apart = (100 - percent) * size // (100 + percent)
+    for _ in range(pairs):
+        values = rng.integers(0, 1 << 64, size + apart, dtype=np.uint64)
+        sets = [np.sort(values[:size]), np.sort(values[apart:])]
+        rows = np.repeat([0, 1], size)
+        of, found = plan.signatures(np.concatenate(sets), rows, np.array([size, size]))
+        missed += not len(np.intersect1d(found[of == 0], found[of == 1]))
+    assert missed == 0
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{k}" for k in range(40))
     rows = [(5, text, 1), (3, text, 2), (3, text, 2), (4, f"{text} more", 3), (9, "other words", 4), (None, text, 5)]
