@@ -28,6 +28,9 @@ from agora.sources import read_table
 #: Bits of the map that tells which texts can be wanted again.
 FILTER_BITS = 1 << 26
 
+#: Texts are cut into shingles about so many bytes at a time.
+SLICE_BYTES = 1 << 19
+
 SKETCH_WORDS = 8
 _SKETCH_BITS = 64 * SKETCH_WORDS
 _SKETCH = [f"s{k}" for k in range(SKETCH_WORDS)]
@@ -107,7 +110,7 @@ def _shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(1), lower=True):
+            for part in text_slices(batch.column(1), lower=True, size=SLICE_BYTES):
                 shingles, rows = _distinct(part, width)
                 sizes = np.bincount(rows, minlength=part.rows)
                 bits = np.bincount(rows * _SKETCH_BITS + (shingles >> np.uint64(40)).astype(np.int64) % _SKETCH_BITS, minlength=part.rows * _SKETCH_BITS)
@@ -130,7 +133,7 @@ def _rows_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(1), lower=True):
+            for part in text_slices(batch.column(1), lower=True, size=SLICE_BYTES):
                 shingles, rows = _distinct(part, width)
                 sizes = np.bincount(rows, minlength=part.rows)
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
