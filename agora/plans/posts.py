@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora.functions.sentiment import lexicon_map
-from agora.operators import post_search
+from agora.operators import hashtag_summaries, post_search
 from agora.operators import posts as po
 from agora.runtime import scratch_path
 from agora.sources import read_table
@@ -18,6 +18,7 @@ from agora.streaming import jobs
 from agora.streaming.sources import read_changelog, read_table_stream
 
 RUN_ONCE = {"availableNow": True}
+FIRST_WEEK, SECOND_WEEK = ("2023-03-01", "2023-03-07"), ("2023-03-08", "2023-03-14")
 SEARCHED_PHRASES = ("the news", "corona update", "good news")
 
 
@@ -137,3 +138,10 @@ def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     index = scratch_path(spark, "post-index")
     post_search.write_post_index(_posts(spark, data_dir), index)
     return post_search.search_posts(spark, index, list(SEARCHED_PHRASES))
+
+
+def rising_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the hashtags of two weeks compare, from daily summaries written first."""
+    days = scratch_path(spark, "hashtag-days")
+    hashtag_summaries.write_daily_summaries(_posts(spark, data_dir), days)
+    return hashtag_summaries.rising_hashtags(spark, days, FIRST_WEEK, SECOND_WEEK)
