@@ -19,10 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from agora.functions.format import bracket_list
 from agora.functions.sentiment import lexicon_map
 from agora.operators import graph as g
+from agora.operators import post_search
 from agora.operators import profiles as pr
 from agora.operators import recommend as rc
 from agora.operators import reviews as rv
 from agora.operators import text_index as ti
+from agora.operators.review_log import ratings_before_review
 from agora.operators.text_search import search_text_files
 from agora.runtime import materialize
 from agora.sources import (
@@ -110,6 +112,20 @@ def run_search_text(spark, args) -> None:
     write_lines(found, F.concat_ws("\t", "file", "line_no", "line"), args.output)
 
 
+def run_index_posts(spark, args) -> None:
+    post_search.write_post_index(spark.read.parquet(args.input), args.index)
+
+
+def run_search_posts(spark, args) -> None:
+    found = post_search.search_posts(spark, args.index, args.phrases, args.k)
+    line = F.concat_ws("\t", "phrase", "position", "post_id", "score")
+    write_ordered_lines(found.coalesce(1), line, [F.col("phrase"), F.col("position")], args.output)
+
+
+def run_ratings_before_review(spark, args) -> None:
+    ratings_before_review(spark.read.parquet(args.input)).write.mode("errorifexists").parquet(args.output)
+
+
 def run_ingest_reviews(spark, args) -> None:
     queries = ingest_review_files(
         spark, args.input, f"{args.output}/reviews", f"{args.output}/quarantine", args.checkpoint, _trigger(args)
@@ -236,6 +252,9 @@ def build_parser() -> argparse.ArgumentParser:
     job("top-mutual-pairs", run_top_mutual_pairs, "input", "output")
     job("people-you-may-know", run_people_you_may_know, "input", "output")
     job("search-text", run_search_text, "input", "needle", "output")
+    job("index-posts", run_index_posts, "input", "index")
+    job("search-posts", run_search_posts, "index", "output", phrases={"nargs": "+", "required": True}, k={"type": int, "default": 10})
+    job("ratings-before-review", run_ratings_before_review, "input", "output")
     job("mutual-friend-details", run_mutual_friend_details, "adjacency", "profiles", "output")
     job("max-friend-age", run_max_friend_age, "adjacency", "profiles", "output")
     job("inverted-index", run_inverted_index, "input", "output")

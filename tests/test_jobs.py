@@ -146,3 +146,18 @@ def test_rank_search_job(spark, scratch):
     main(["als-rank-search", _file(scratch, "ratings.dat", rated), f"{scratch}/ranks", "--input-format", "text", "--ranks", "2", "3"])
     rows = [line.split("\t") for line in _lines(f"{scratch}/ranks")]
     assert [r[0] for r in rows] == ["2", "3"] and sorted(r[3] for r in rows) == ["false", "true"]
+
+
+def test_index_and_search_posts_jobs(spark, sf001, scratch):
+    main(["index-posts", f"{sf001}/posts.parquet", f"{scratch}/index"])
+    main(["search-posts", f"{scratch}/index", f"{scratch}/found", "--phrases", "the news", "corona update", "--k", "3"])
+    rows = [line.split("\t") for line in _lines(f"{scratch}/found")]
+    assert [r[:2] for r in rows] == [[p, str(k)] for p in ("corona update", "the news") for k in (1, 2, 3)]
+
+
+def test_ratings_before_review_job(spark, sf001, scratch):
+    log = f"{sf001}/review_log.parquet"
+    main(["ratings-before-review", log, f"{scratch}/rated"])
+    rated = spark.read.parquet(f"{scratch}/rated")
+    assert rated.count() == spark.read.parquet(log).drop("entry_no").dropna().distinct().count()
+    assert rated.where("(earlier_ratings = 0) != (earlier_avg is null)").isEmpty()
