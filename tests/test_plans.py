@@ -49,9 +49,11 @@ def test_address_filter_reaches_the_scan(spark, sf001):
     assert "StringContains(address,Stanford)" in plan
 
 
-def test_retweet_filter_reaches_the_scan(spark, sf001):
+def test_all_copies_of_a_post_are_read_and_only_needed_columns(spark, sf001):
+    # a retweet that arrives first decides too, so no filter may drop it at the scan
     plan = _plan(posts.select_posts(spark, sf001))
-    assert "Not(EqualTo(is_retweet,true))" in plan
+    assert "EqualTo(is_retweet" not in plan
+    assert "created_at" not in plan and "ReadSchema: struct<post_id:bigint,received_at:timestamp,is_retweet:boolean,text:string,full_text:string>" in plan
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
