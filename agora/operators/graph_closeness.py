@@ -109,3 +109,35 @@ def suggest_by_walks(pairs: DataFrame, users: list[int], k: int = 10, restart: f
     best = materialize(best, "suggestions")
     edges.unpersist()
     return best
+
+
+def widest_reach(pairs: DataFrame, k: int = 10) -> DataFrame:
+    """``(position, user_id, newly_reached, reached)``: ``k`` users who together reach many.
+
+    A user reaches themself and all friends.  Each pick is the user who reaches most users
+    not reached before, the smallest id of equals; there are fewer picks once everyone is
+    reached.  After a pick only the friends of newly reached users are counted down, so each
+    friendship is counted once in all, however many picks there are.
+    """
+    spark = pairs.sparkSession
+    nodes = graph_nodes(pairs)
+    reaches = undirected_edges(pairs).unionByName(nodes.select(F.col("user_id").alias("src"), F.col("user_id").alias("dst")))
+    edges = partitioned_edges(materialize(reaches, "edges"), "dst")
+    gains = materialize(edges.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("gain"), F.lit(False).alias("reached")), "gains")
+    picks, total = [], 0
+    while True:
+        best = gains.where("gain > 0").orderBy(F.desc("gain"), "user_id").first()
+        if best is None:
+            break
+        total += best.gain
+        picks.append((len(picks) + 1, best.user_id, best.gain, total))
+        if len(picks) == k:
+            break
+        circle = edges.where(F.col("src") == best.user_id).select(F.col("dst").alias("user_id"))
+        new = materialize(circle.join(gains.where("not reached"), "user_id", "left_semi"), "newly-reached")
+        lost = edges.join(new.select(F.col("user_id").alias("dst")), "dst").groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("lost"))
+        left = gains.join(lost, "user_id", "left").join(new.withColumn("new", F.lit(True)), "user_id", "left")
+        reached = F.col("reached") | F.col("new").isNotNull()
+        gains = materialize(left.select("user_id", (F.col("gain") - F.coalesce("lost", F.lit(0))).alias("gain"), reached.alias("reached")), "gains")
+    edges.unpersist()
+    return spark.createDataFrame(picks, "position int, user_id bigint, newly_reached bigint, reached bigint")

@@ -204,3 +204,8 @@ def harmonic_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_friends_by_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new friends for four users, by random walks."""
     return gc.suggest_by_walks(_written_pairs(spark, data_dir), list(SUGGEST_FOR))
+
+
+def widest_reach_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten users who together reach as many people as possible."""
+    return gc.widest_reach(g.friend_pairs(_edges(spark, data_dir)))

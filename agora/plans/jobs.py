@@ -24,6 +24,7 @@ from agora.operators import profiles as pr
 from agora.operators import recommend as rc
 from agora.operators import reviews as rv
 from agora.operators import text_index as ti
+from agora.operators.erasure import erase_users
 from agora.operators.review_log import ratings_before_review
 from agora.operators.text_search import search_text_files
 from agora.runtime import materialize
@@ -126,6 +127,11 @@ def run_ratings_before_review(spark, args) -> None:
     ratings_before_review(spark.read.parquet(args.input)).write.mode("errorifexists").parquet(args.output)
 
 
+def run_erase_users(spark, args) -> None:
+    friends, lines, requests = (spark.read.parquet(path) for path in (args.adjacency, args.profiles, args.requests))
+    erase_users(friends, lines, requests, f"{args.output}/friend_lists", f"{args.output}/user_lines")
+
+
 def run_ingest_reviews(spark, args) -> None:
     queries = ingest_review_files(
         spark, args.input, f"{args.output}/reviews", f"{args.output}/quarantine", args.checkpoint, _trigger(args)
@@ -255,6 +261,7 @@ def build_parser() -> argparse.ArgumentParser:
     job("index-posts", run_index_posts, "input", "index")
     job("search-posts", run_search_posts, "index", "output", phrases={"nargs": "+", "required": True}, k={"type": int, "default": 10})
     job("ratings-before-review", run_ratings_before_review, "input", "output")
+    job("erase-users", run_erase_users, "adjacency", "profiles", "requests", "output")
     job("mutual-friend-details", run_mutual_friend_details, "adjacency", "profiles", "output")
     job("max-friend-age", run_max_friend_age, "adjacency", "profiles", "output")
     job("inverted-index", run_inverted_index, "input", "output")

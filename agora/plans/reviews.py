@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from agora.operators import review_log as rl
 from agora.operators import reviewer_similarity as rs
 from agora.operators import reviews as rv
+from agora.operators.adjusted_ratings import adjusted_ratings
+from agora.operators.review_groups import densest_group
 from agora.runtime import materialize, scratch_path
 from agora.sources import load_businesses, load_reviews, read_table
 from agora.streaming import events, jobs
@@ -194,3 +196,13 @@ def clicks_before_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_table_stream(spark, data_dir, "events")
     events.match_clicks(stream, f"{out}/checkpoint", f"{out}/matches", trigger={"availableNow": True}).awaitTermination()
     return events.read_matches(spark, f"{out}/matches")
+
+
+def adjusted_business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business ratings that allow for lenient reviewers and few ratings."""
+    return adjusted_ratings(_rev(spark, data_dir))
+
+
+def suspicious_review_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviewers and businesses most densely linked by reviews."""
+    return densest_group(_rev(spark, data_dir))

@@ -104,3 +104,17 @@ def test_walks(spark, feed_pairs):
             others = {n: s for n, s in share.items() if n != user and n not in around[user]}
             assert set(suggested) <= set(others) and len(set(suggested)) == len(suggested) == min(10, len(others))
             assert sum(others[n] for n in suggested) >= 0.9 * sum(sorted(others.values())[-10:])
+
+
+def test_widest_reach(spark, feed_pairs):
+    for pairs in (made_up(spark), feed_pairs):
+        around = neighbours([tuple(r) for r in pairs.select("user_a", "user_b").collect()])
+        missing, want = set(around), []
+        while missing and len(want) < 10:
+            gain, user = max((len((around[u] | {u}) & missing), -u) for u in around)
+            missing -= around[-user] | {-user}
+            want.append((len(want) + 1, -user, gain, len(around) - len(missing)))
+        assert [tuple(r) for r in gc.widest_reach(pairs).orderBy("position").collect()] == want
+    two = spark.createDataFrame([(1, 2)], "user_a long, user_b long")
+    assert [tuple(r) for r in gc.widest_reach(two).collect()] == [(1, 1, 2, 2)]
+    assert gc.widest_reach(two.limit(0)).collect() == []
