@@ -3,8 +3,9 @@
 A mix takes a given number of words, in blocks of equal size.  Each block goes to the
 source with the highest quotient of its target and 1, 3, 5, ...; the blocks, in the order
 they are given, fill the shards of the mix, so every shard and every run of shards is close
-to the targets.  A source's documents then stand in a seeded random order and give their
-words from the start, beginning again when all are taken.
+to the targets.  A source's documents then stand in a seeded random order, whose words are
+cut into blocks, beginning again when all are taken.  The first shard takes as many of
+these blocks as its quota says, the next one goes on from there.
 """
 
 from __future__ import annotations
@@ -89,8 +90,9 @@ def mix_sources(docs: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORD
     ``docs`` has ``doc_id``, ``source`` and ``text``.  Returns ``doc_id``, ``size`` (words,
     0 for a null text), ``source_size``, ``target`` (the words to take from the source),
     ``taken`` (those taken from this document, repeats counted), ``copies`` (for users who
-    take whole documents: how often) and ``key``, a hash of the document.  A null source is
-    a source of its own.  Only the last document of a source is taken in part.
+    take whole documents: how often), ``shards`` (for each copy, the shard whose blocks it
+    starts in, from 1) and ``key``, a hash of the document.  A null source is a source of its
+    own.  Only the last document of a source is taken in part.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sized = docs.select("doc_id", "source", group_of(F.col("source")).alias("group"), words.alias("size"), _key(seed).alias("key"))
@@ -100,10 +102,12 @@ def mix_sources(docs: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORD
     deals = materialize(deals, "deals")
     targets = materialize(source_targets(deals.groupBy("source").agg(F.sum("words").alias("source_size"))), "targets")
     quotas = shard_quotas(targets, block_words=block_words)
-    blocks = quotas.groupBy(group_of(F.col("source")).alias("group")).agg(F.sum("blocks").alias("blocks"))
-    words_taken = F.least(F.col("blocks") * block_words, MOST_REPEATS * F.col("source_size"))
-    plan = targets.withColumn("group", group_of(F.col("source"))).join(blocks, "group")
-    plan = plan.select("group", "source_size", "target", words_taken.alias("words_taken"))
+    ends = quotas.withColumn("end", block_words * F.sum("blocks").over(Window.partitionBy("source").orderBy("shard")))
+    # a source has one end for each shard
+    ends = ends.groupBy(group_of(F.col("source")).alias("group")).agg(F.array_sort(F.collect_list("end")).alias("shard_ends"))
+    words_taken = F.least(F.array_max("shard_ends"), MOST_REPEATS * F.col("source_size"))
+    plan = targets.withColumn("group", group_of(F.col("source"))).join(ends, "group")
+    plan = plan.select("group", "source_size", "target", "shard_ends", words_taken.alias("words_taken"))
 
     before = Window.partitionBy("group").orderBy("deal").rowsBetween(Window.unboundedPreceding, -1)
     starts = deals.select("group", "deal", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("deal_start")).join(plan, "group")
@@ -114,10 +118,14 @@ def mix_sources(docs: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORD
     rounds = F.coalesce(F.expr("words_taken div nullif(source_size, 0)"), F.lit(0))
     rest = F.col("words_taken") - rounds * F.col("source_size")
     again = F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
+    copies = rounds + (start < rest).cast("long")
+    shard_at = lambda word: F.least(F.size("shard_ends"), 1 + F.size(F.filter("shard_ends", lambda end: end <= word)))
+    each_copy = F.filter(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1)), lambda copy: copy < copies)
     return placed.select(
         "doc_id", "size", "source_size", "target",
         (rounds * F.col("size") + again).alias("taken"),
-        (rounds + (start < rest).cast("long")).alias("copies"),
+        copies.alias("copies"),
+        F.transform(each_copy, lambda copy: shard_at(start + copy * F.col("source_size"))).alias("shards"),
         "key",
     )
 
@@ -129,7 +137,7 @@ def group_of(source: Column) -> Column:
 
 def repeat_by_mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """The mix as whole documents: each row of ``docs`` as often as it is taken, or not at
-    all, with its columns unchanged."""
+    all, with its columns unchanged.  Rows that share ``doc_id`` and text are taken alike."""
     key, copies = fresh_name(docs, "key"), fresh_name(docs, "copies")
     chosen = mix_sources(docs, seed).where("copies > 0").groupBy(F.col("key").alias(key)).agg(F.max("copies").alias(copies))
     repeated = docs.withColumn(key, _key(seed)).join(chosen, key)

@@ -5,7 +5,7 @@ A folder holds one pair of files for each shard and a ``manifest`` table:
 * ``*.ids``: the ids of the shard's documents end to end, as little-endian unsigned
   integers of two or four bytes, each document closed by the end id.
 * ``*.idx``: a numpy archive.  ``keys`` and ``starts`` list the documents in order.
-  ``sizes`` and ``marks`` are the perfect hash of the keys; its numbers lead to ``rows``,
+  ``sizes``, ``words`` and ``counts`` are the perfect hash of the keys; its numbers lead to ``rows``,
   a key's first document, and ``prints``, 32 bits that tell other keys apart.
 * ``manifest``: per shard its number, files, first and last key, and counts.
 
@@ -19,7 +19,9 @@ import io
 import os
 import uuid
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +64,7 @@ def _index(keys: np.ndarray, has_key: np.ndarray, lengths: np.ndarray) -> bytes:
     starts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
     np.savez(
         out, keys=keys, has_key=has_key, starts=starts, rows=rows, prints=prints,
-        sizes=perfect.sizes, marks=np.packbits(perfect.marks), n_marks=len(perfect.marks),
+        sizes=perfect.sizes, words=perfect.words, counts=perfect.counts,
     )
     return out.getvalue()
 
@@ -76,8 +78,7 @@ class TokenShard:
             held = np.load(io.BytesIO(file.read()))
             self.keys, self.has_key, self.starts = held["keys"], held["has_key"], held["starts"]
             self.rows, self.prints = held["rows"], held["prints"]
-            marks = np.unpackbits(held["marks"])[: int(held["n_marks"])].astype(bool)
-            self.perfect = PerfectHash(held["sizes"], marks)
+            self.perfect = PerfectHash(held["sizes"], held["words"], held["counts"])
         self.payload = store.open_input_file(f"{base}/{name}.ids")
         self.kind = np.dtype(f"<u{id_bytes}")
 
@@ -100,6 +101,27 @@ class TokenShard:
         return None if row < 0 else self.ids(self.starts[row], self.starts[row + 1])
 
 
+class TokenFolder:
+    """A folder of shards, opened to look up documents by key.
+
+    The manifest, one row for each shard, is held in memory, and so are the indexes of the
+    ``open_shards`` shards used last.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, open_shards: int = 16) -> None:
+        manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").where("last_key IS NOT NULL")
+        self.shards = manifest.orderBy("shard").collect()
+        self.last_keys = [shard.last_key for shard in self.shards]
+        self.open = lru_cache(open_shards)(lambda name, id_bytes: TokenShard(folder, name, id_bytes))
+
+    def document(self, key: int) -> np.ndarray | None:
+        """The ids of the first document with this key, or nothing for an unknown key."""
+        place = bisect_left(self.last_keys, key)
+        if place == len(self.shards):
+            return None
+        return self.open(self.shards[place].name, self.shards[place].id_bytes).document(key)
+
+
 def write_token_shards(
     docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text", end_id: int = 0
 ) -> None:

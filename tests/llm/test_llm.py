@@ -103,6 +103,41 @@ def test_token_shards_equal_direct_encoding(spark):
     assert token_shards.shard_digests(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_token_folder_finds_documents_by_key(spark, scratch):
+    from tokenizers import Tokenizer
+
+    # keys with gaps, one of them on more rows than a shard holds
+    rows = [(k * k - 50, f"text {k} " * (k % 5)) for k in range(200)] + [(7, "same")] * 300 + [(None, "null")]
+    tokenizer = token_shards.default_tokenizer()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        token_shards.write_token_shards(spark.createDataFrame(rows, DOCS), scratch, tokenizer)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folder, direct = token_shards.TokenFolder(spark, scratch, open_shards=2), Tokenizer.from_file(tokenizer)
+    assert len(folder.shards) > 2
+    for key, text in rows[:-1]:
+        assert folder.document(key).tolist() == [*direct.encode(text, add_special_tokens=False).ids, 0]
+    assert [folder.document(key) for key in (-51, 8, 10**9)] == [None] * 3
+
+
+def test_mix_fills_shards_by_their_quotas(spark):
+    """Documents of one word each, so that no document lies in two shards."""
+    rows = [(k, "w", "abc"[k % 3 % 2 + k % 5 // 4] if k % 7 else None) for k in range(3000)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, source string")
+    mixed = source_mix.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id")
+    assert mixed.where("size(shards) != copies").count() == 0
+    targets = mixed.select("source", "target").distinct()
+    quotas = {(q.source, q.shard): 8 * q.blocks for q in source_mix.shard_quotas(targets).collect() if q.blocks}
+    filled = collections.Counter((r.source, shard) for r in mixed.collect() for shard in r.shards)
+    limited = {r.source for r in mixed.where("target = 2 * source_size").collect()}
+    assert len({source for source, _ in quotas} - limited) >= 2
+    for place in quotas:
+        # a source that gives all it can may end within its last block
+        assert filled[place] == quotas[place] or place[0] in limited and abs(filled[place] - quotas[place]) < 8
+    assert set(filled) <= set(quotas)
+
+
 def test_mix_meets_targets_and_quotas(spark):
     targets = {"a": 700.0, "b": 90.0, "c": 33.0, None: 210.0}
     frame = spark.createDataFrame(list(targets.items()), "source string, target double")
