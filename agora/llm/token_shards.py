@@ -36,7 +36,7 @@ from agora.llm.tokens import column_encoder
 from agora.runtime import scratch_path
 from agora.sources import read_table
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 READ_IDS = 1 << 20
 
 MANIFEST = "shard long, name string, first_key long, last_key long, n_docs long, n_ids long, id_bytes int"
