@@ -211,3 +211,14 @@ def test_similar_users_on_odd_table(spark, odd):
 def test_core_numbers_of_a_long_chain(spark):
     chain = spark.range(60).selectExpr("id AS user_a", "id + 1 AS user_b")
     assert {r.core for r in ga.core_numbers(chain).collect()} == {1}
+
+
+def test_edges_stay_in_place_when_joined(spark):
+    from agora.operators.graph_algorithms import partitioned_edges
+
+    edges = partitioned_edges(spark.range(1000).selectExpr("id % 50 AS src", "id AS dst"), "src")
+    state = spark.range(50).selectExpr("id AS src", "id AS label").hint("shuffle_hash")
+    plan = edges.join(state, "src")._jdf.queryExecution().executedPlan().toString()
+    above_edges = plan.split("InMemoryRelation")[0]
+    edges.unpersist()
+    assert "InMemoryTableScan" in above_edges and "Exchange" not in above_edges
