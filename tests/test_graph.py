@@ -111,3 +111,9 @@ def test_sort_counts_orders_ties_by_key(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 10), ("d", 1)], "k string, n bigint")
     assert [r.k for r in sort_counts(df, "n", ["k"]).collect()] == ["d", "a", "b", "c"]
     assert [r.k for r in sort_counts(df, "n", ["k"], descending=True).collect()] == ["c", "a", "b", "d"]
+
+
+def test_candidates_are_ranked_in_blocks_without_a_shuffle_of_pairs(spark, sf001, monkeypatch):
+    monkeypatch.setattr(g, "IDS_PER_BLOCK", 20_000)
+    found = g.people_you_may_know(listed_edges(read_table(spark, sf001, "friend_lists")))
+    assert_matches_sql(found, g.PEOPLE_YOU_MAY_KNOW_SQL, sf001)
