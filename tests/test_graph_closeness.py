@@ -91,6 +91,18 @@ def test_centrality(spark, feed_pairs):
         assert max(errors) < 0.2 and sorted(errors)[int(0.95 * len(errors))] < 0.1
 
 
+def test_centrality_of_small_groups_is_exact_and_large_ones_take_more_draws(spark, monkeypatch):
+    around = neighbours(graphs())
+    exact = {node: sum(1 / h for h in distances(around, node).values() if h) for node in around}
+    found = {r.user_id: r.centrality for r in gc.harmonic_centrality(made_up(spark)).collect()}
+    assert found == pytest.approx(exact, rel=1e-9)
+    monkeypatch.setattr(gc, "STARTS", 64)
+    wheel = [(0, i) for i in range(1, 200)] + [(i, i + 200) for i in range(1, 200)]
+    around = neighbours(wheel)
+    found = {r.user_id: r.centrality for r in gc.harmonic_centrality(spark.createDataFrame(wheel, "user_a long, user_b long")).collect()}
+    assert found == pytest.approx({node: sum(1 / h for h in distances(around, node).values() if h) for node in around}, rel=0.15)
+
+
 def test_walks(spark, feed_pairs):
     for pairs, users in ((made_up(spark), [3, 45, 500, 999]), (feed_pairs, [10, 20, 50, 150])):
         around = neighbours([tuple(r) for r in pairs.select("user_a", "user_b").collect()])
