@@ -118,6 +118,16 @@ def test_walks(spark, feed_pairs):
             assert sum(others[n] for n in suggested) >= 0.9 * sum(sorted(others.values())[-10:])
 
 
+def test_walks_end_once_they_are_spread_evenly(spark, monkeypatch):
+    rounds = []
+    write = gc.materialize
+    monkeypatch.setattr(gc, "materialize", lambda df, name: rounds.append(name) or write(df, name))
+    rng = random.Random(5)
+    pairs = sorted({(a, b) for a in range(60) for b in range(a + 1, 60) if rng.random() < 0.4})
+    assert gc.suggest_by_walks(spark.createDataFrame(pairs, "user_a long, user_b long"), [3], 5).count() == 5
+    assert rounds.count("walks") < 15
+
+
 def test_widest_reach(spark, feed_pairs):
     for pairs in (made_up(spark), feed_pairs):
         around = neighbours([tuple(r) for r in pairs.select("user_a", "user_b").collect()])
