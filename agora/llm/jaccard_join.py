@@ -153,7 +153,8 @@ def _rows_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     # few texts are wanted, and the others stay out of the shuffle
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     near = named.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(possible, "doc_id long, text string")
-    texts = near.join(wanted, "doc_id").select("node", "text")
+    # never a broadcast: both steps in Python would run in the same task, each in a process of its own
+    texts = near.join(wanted.hint("merge"), "doc_id").select("node", "text")
     rows = texts.mapInArrow(hashed, "node long, found long, shingles array<long>")
     # ids can repeat with other texts, or with the same
     return rows.where("node = found").groupBy("node").agg(F.first("shingles").alias("shingles"))

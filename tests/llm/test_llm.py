@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from agora.llm import chat, decontaminate, jaccard_join, language, repeated_passages, rule_ensemble, rule_votes
 from agora.llm import source_mix, surrogates, text_stats, token_shards
 from agora.llm.perfect_hash import PerfectHash
+from agora.runtime import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DATA = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -233,6 +234,17 @@ def test_unrelated_texts_with_one_id_both_stay(spark):
     assert sorted_rows(kept) == sorted([(5, first), (5, second), (8, "")], key=str)
 
 
+def test_steps_in_python_share_no_task(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "e f g h")], "doc_id long, text string")
+    sets = jaccard_join._shingle_sets(docs, 3, 90).select("doc_id", "node")
+    wanted = materialize(sets.where("doc_id = 2"))  # of known size, small enough for a broadcast
+    rows = jaccard_join._rows_of(docs, wanted, 3)
+    assert [(r.node, len(r.shingles)) for r in rows.collect()] == [(wanted.first().node, 2)]
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    between = plan.split("MapInArrow hashed")[1].split("MapInArrow possible")[0]
+    assert "Exchange hashpartitioning" in between
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rng = random.Random(4)
     rows = [(k, "".join(rng.choices("ab", k=rng.choice([0, 49, 50, 51, 200]))) * rng.choice([1, 3])) for k in range(40)]
