@@ -1,11 +1,14 @@
 """Reviews over time and similar reviewers: hand-worked cases and the reference SQL."""
 
 import datetime as dt
+import itertools
 
 import pytest
 from conftest import assert_matches_sql, rows_of
+from pyspark.sql import functions as F
 
 from agora.operators import review_log as rl
+from agora.operators import reviewer_similarity
 from agora.operators.reviewer_similarity import SIMILAR_REVIEWERS_SQL, similar_reviewers
 from agora.sources import load_businesses, load_reviews, read_table
 
@@ -70,6 +73,17 @@ def test_similar_reviewers_by_hand(spark):
     assert similar_reviewers(reviews.limit(0)).count() == 0
 
 
+def test_a_large_class_of_equal_reviewers_is_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(reviewer_similarity, "BLOCK", 5)
+    sets = {f"x{i:02}": "abc" for i in range(30)} | {f"y{i:02}": "abcd" for i in range(12)}
+    rows = [("r", user, business, 3.0) for user, listed in sets.items() for business in listed]
+    found = similar_reviewers(spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars double"))
+    want = [(a, b, 1.0 if sets[a] == sets[b] else 0.75) for a, b in itertools.combinations(sorted(sets), 2)]
+    assert rows_of(found) == sorted(want, key=repr)
+    equal = found.where("similarity = 1 AND user_b LIKE 'x%'")
+    assert equal.select(F.spark_partition_id()).distinct().count() > 3
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_similar_reviewers_match_all_pairs(spark, request, which):
     data_dir = request.getfixturevalue(which)
