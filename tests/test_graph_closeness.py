@@ -79,6 +79,16 @@ def test_trusses(spark, feed_pairs):
     assert gc.truss_numbers(made_up(spark).limit(0)).collect() == []
 
 
+def test_trusses_leave_the_lists_of_triangles_in_place(spark, monkeypatch):
+    written = []
+    write = gc.materialize
+    monkeypatch.setattr(gc, "materialize", lambda df, name: written.append(name) or write(df, name))
+    assert {(r.user_a, r.user_b): r.truss for r in gc.truss_numbers(made_up(spark)).collect()} == plain_trusses(graphs())
+    assert len(written) <= 3
+    monkeypatch.setattr(gc, "ROUNDS_IN_PLACE", 2)
+    assert {(r.user_a, r.user_b): r.truss for r in gc.truss_numbers(made_up(spark)).collect()} == plain_trusses(graphs())
+
+
 def test_centrality(spark, feed_pairs):
     for pairs in (made_up(spark), feed_pairs):
         around = neighbours([tuple(r) for r in pairs.select("user_a", "user_b").collect()])
