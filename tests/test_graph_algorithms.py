@@ -153,6 +153,23 @@ def test_two_hop_reach_estimate(graph):
     assert errors[-1] <= 0.10
 
 
+def test_two_hop_reach_is_close_without_hubs_and_holds_next_to_them(spark):
+    rng = random.Random(6)
+    ring = {(i, (i + rng.randrange(1, 1500)) % 1500) for i in range(1500) for _ in range(9)}
+    star = {(2000, 2001 + i) for i in range(400)} | {(2001 + i, 2002 + i) for i in range(300)}
+    edges = {(min(e), max(e)) for e in ring | star}
+    around = {}
+    for a, b in edges:
+        around.setdefault(a, set()).add(b)
+        around.setdefault(b, set()).add(a)
+    exact = {v: len(set().union(ns, *(around[n] for n in ns)) - {v}) for v, ns in around.items()}
+    found = {r.user_id: r.reach for r in ga.approx_two_hop_reach(spark.createDataFrame(sorted(edges), "user_a long, user_b long")).collect()}
+    assert set(found) == set(exact)
+    errors = {v: abs(found[v] - n) / n for v, n in exact.items()}
+    assert max(errors.values()) <= 0.1
+    assert max(e for v, e in errors.items() if v < 2000 and len(around[v]) >= 10) < 0.02
+
+
 def test_similar_users(graph):
     lists, nbrs, edges, pairs = graph
     got = {(r.user_a, r.user_b): r.similarity for r in ga.similar_users(edges).collect()}
