@@ -106,8 +106,11 @@ def undirected_edges(pairs: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def graph_nodes(pairs: DataFrame) -> DataFrame:
-    """``(user_id)``: every id that appears in a friend pair."""
+def graph_nodes(pairs: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
+    """``(user_id)``: every id that appears in a friend pair, read from ``degrees`` where
+    these are known already."""
+    if degrees is not None:
+        return degrees.select("user_id")
     return undirected_edges(pairs).select(F.col("src").alias("user_id")).distinct()
 
 
@@ -118,10 +121,10 @@ def graph_degrees(pairs: DataFrame) -> DataFrame:
     )
 
 
-def oriented_edges(pairs: DataFrame) -> DataFrame:
+def oriented_edges(pairs: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
     """``(u, v, v_degree)``: each edge of G once, from the endpoint with the smaller
-    ``(degree, id)`` to the larger."""
-    deg = graph_degrees(pairs)
+    ``(degree, id)`` to the larger.  ``degrees`` are counted unless given."""
+    deg = graph_degrees(pairs) if degrees is None else degrees
     da = deg.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"))
     db = deg.select(F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b"))
     p = pairs.join(da, "user_a").join(db, "user_b")
@@ -137,7 +140,7 @@ def oriented_edges(pairs: DataFrame) -> DataFrame:
 # Triangles and clustering
 
 
-def triangles(pairs: DataFrame) -> DataFrame:
+def triangles(pairs: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
     """``(u, v, w)``: every triangle of G once.
 
     Each is found from its lowest-ranked node ``u``: it sends ``v`` those of its out-neighbours
@@ -145,27 +148,31 @@ def triangles(pairs: DataFrame) -> DataFrame:
     closes a triangle.  Out-neighbours are few even for hubs.
     """
     ranked = F.sort_array(F.collect_list(F.struct("v_degree", "v")))
-    out = materialize(oriented_edges(pairs).groupBy("u").agg(ranked["v"].alias("out")), "out-neighbours")
+    out = materialize(oriented_edges(pairs, degrees).groupBy("u").agg(ranked["v"].alias("out")), "out-neighbours")
     sent = out.select("u", "out", F.posexplode("out").alias("i", "v")).where(F.col("i") < F.size("out") - 1)
     sent = sent.select("u", "v", F.slice("out", F.col("i") + 2, F.size("out")).alias("above"))
     return sent.join(out.withColumnRenamed("u", "v"), "v").select("u", "v", F.explode(F.array_intersect("above", "out")).alias("w"))
 
 
-def triangle_counts(pairs: DataFrame) -> DataFrame:
+def triangle_counts(pairs: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
     """``(user_id, triangles)``: triangles of G through each node, zeros included."""
-    found = triangles(pairs)
+    found = triangles(pairs, degrees)
     per_node = found.select(F.explode(F.array("u", "v", "w")).alias("user_id")).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("triangles")
     )
-    return graph_nodes(pairs).join(per_node, "user_id", "left").select(
+    return graph_nodes(pairs, degrees).join(per_node, "user_id", "left").select(
         "user_id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")
     )
 
 
 def clustering_coefficients(pairs: DataFrame) -> DataFrame:
-    """``(user_id, degree, triangles, coefficient)``; NULL coefficient below degree 2."""
-    tri = triangle_counts(pairs)
-    deg = graph_degrees(pairs)
+    """``(user_id, degree, triangles, coefficient)``; NULL coefficient below degree 2.
+
+    Finding triangles reads pairs and degrees several times, so both are written once.
+    """
+    pairs = materialize(pairs.select("user_a", "user_b"), "friend-pairs")
+    deg = materialize(graph_degrees(pairs), "degrees")
+    tri = triangle_counts(pairs, deg)
     d = F.col("degree")
     coefficient = F.when(d >= 2, 2.0 * F.col("triangles") / (d * (d - 1)))
     return deg.join(tri, "user_id").select("user_id", "degree", "triangles", coefficient.alias("coefficient"))

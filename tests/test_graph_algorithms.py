@@ -51,6 +51,23 @@ def test_triangles_and_clustering(graph):
     assert sum(x[1] for x in got.values()) % 3 == 0
 
 
+def test_clustering_works_out_pairs_and_degrees_once(spark, scratch, monkeypatch):
+    lines = [(1, "2,3,4"), (2, "3,1,1"), (1, "2,3,4"), (3, None), (4, ""), (5, "5"), (None, "1,2"), (6, " x,7")]
+    spark.createDataFrame(lines, "user_id bigint, friend_ids string").write.parquet(f"{scratch}/lists")
+    counted = []
+    count = ga.graph_degrees
+    monkeypatch.setattr(ga, "graph_degrees", lambda pairs: counted.append(pairs) or count(pairs))
+    lists = spark.read.parquet(f"{scratch}/lists")
+    found = ga.clustering_coefficients(g.friend_pairs(listed_edges(lists)))
+    assert {r.user_id: tuple(r)[1:] for r in found.collect()} == {
+        1: (3, 1, 1 / 3), 2: (2, 1, 1.0), 3: (2, 1, 1.0), 4: (1, 0, None), 6: (1, 0, None), 7: (1, 0, None),
+    }
+    assert len(counted) == 1
+    for df in (found, *counted):
+        assert not set(df.inputFiles()) & set(lists.inputFiles())
+    assert ga.clustering_coefficients(g.friend_pairs(listed_edges(lists.limit(0)))).collect() == []
+
+
 def test_connected_components(graph, spark):
     lists, nbrs, edges, pairs = graph
     got = {r.user_id: r.component_id for r in ga.connected_components(pairs, edges.select("user_id").distinct()).collect()}
