@@ -89,6 +89,23 @@ def test_trusses_leave_the_lists_of_triangles_in_place(spark, monkeypatch):
     assert {(r.user_a, r.user_b): r.truss for r in gc.truss_numbers(made_up(spark)).collect()} == plain_trusses(graphs())
 
 
+def test_trusses_take_few_jobs_for_a_round(spark):
+    def jobs_and_rounds(users):
+        rng = random.Random(4)
+        pairs = [(i, j) for j in range(users) for i in range(j) if rng.random() < 0.7]
+        spark.sparkContext.setJobGroup(f"trusses of {users}", "")
+        found = gc.truss_numbers(spark.createDataFrame(pairs, "user_a long, user_b long"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert {(r.user_a, r.user_b): r.truss for r in found.collect()} == plain_trusses(pairs)
+        written = {f.rpartition("/")[0] for f in found.inputFiles() if "/trusses-" in f}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"trusses of {users}")), len(written)
+
+    (few, short), (many, long) = jobs_and_rounds(6), jobs_and_rounds(12)
+    assert long > short
+    # one pass over the lists, one to send what is lost and one to put the new lists in place
+    assert many - few <= 4 * (long - short)
+
+
 def test_centrality(spark, feed_pairs):
     for pairs in (made_up(spark), feed_pairs):
         around = neighbours([tuple(r) for r in pairs.select("user_a", "user_b").collect()])
